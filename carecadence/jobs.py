@@ -8,8 +8,20 @@ DataFrame. Run parameters come from ``settings`` or, when omitted, from the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from carecadence.operators import cadence, exclusions, readings
+from pyspark.sql import functions as F
+
+from carecadence.operators import (
+    approx,
+    cadence,
+    exclusions,
+    gateway,
+    identity,
+    ledger,
+    outcomes,
+    outreach,
+    quality,
+    readings,
+)
 from carecadence.plans import due_list as due
 from carecadence.settings import RunSettings, resolve
 from carecadence.sources.tables import Tables
@@ -106,3 +118,250 @@ def exclusion_audit(spark: SparkSession, tables_dir: str,
                     settings: RunSettings | None = None) -> DataFrame:
     s = resolve(spark, settings)
     return due.exclusion_audit(*_inputs(spark, tables_dir), s)
+
+
+# ------------------------------------------------------------------ district views
+def stage_distribution_by_district(spark: SparkSession, tables_dir: str,
+                                   settings: RunSettings | None = None) -> DataFrame:
+    best = best_reading_per_mother(spark, tables_dir, settings)
+    return best.groupBy("district", "trimester").agg(F.count(F.lit(1)).alias("mothers"))
+
+
+def daily_due_counts_by_district(spark: SparkSession, tables_dir: str,
+                                 settings: RunSettings | None = None) -> DataFrame:
+    days = due_list_backfill(spark, tables_dir, settings)
+    return days.groupBy("as_of", "district", "trimester").agg(F.count(F.lit(1)).alias("due"))
+
+
+def gestational_age_disagreement(spark: SparkSession, tables_dir: str,
+                                 settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return quality.ga_disagreement(observation_readings(spark, tables_dir, s), s)
+
+
+# ------------------------------------------------------------------ outreach
+def _resolved(spark, tables_dir, s):
+    d = due.due_list(*_inputs(spark, tables_dir), s)
+    answers = outreach.gateway_answers(Tables(spark, tables_dir).attempts(), s)
+    return outreach.resolve_sends(d, answers, s)
+
+
+def contact_split(spark: SparkSession, tables_dir: str,
+                  settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return outreach.contact_split(Tables(spark, tables_dir).observations(), s)
+
+
+def server_names(spark: SparkSession, tables_dir: str,
+                 settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return outreach.server_names(Tables(spark, tables_dir).observations(), s)
+
+
+def message_outbox(spark: SparkSession, tables_dir: str,
+                   settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return outreach.message_outbox(anc_due_list(spark, tables_dir, s), s)
+
+
+def retry_outbox(spark: SparkSession, tables_dir: str,
+                 settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return outreach.retry_outbox(_resolved(spark, tables_dir, s), s)
+
+
+def ledger_rows(spark: SparkSession, tables_dir: str,
+                settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return outreach.ledger_rows(_resolved(spark, tables_dir, s), s)
+
+
+def report_rows(spark: SparkSession, tables_dir: str,
+                settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return outreach.report_rows(_resolved(spark, tables_dir, s), s)
+
+
+def anc_preview_report(spark: SparkSession, tables_dir: str,
+                       settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return outreach.preview_rows(anc_due_list(spark, tables_dir, s), s)
+
+
+def send_outcomes(spark: SparkSession, tables_dir: str,
+                  settings: RunSettings | None = None) -> DataFrame:
+    return outcomes.send_outcomes(Tables(spark, tables_dir).attempts())
+
+
+def failover_effectiveness(spark: SparkSession, tables_dir: str,
+                           settings: RunSettings | None = None) -> DataFrame:
+    return outcomes.failover_effectiveness(Tables(spark, tables_dir).attempts())
+
+
+def number_failure_history(spark: SparkSession, tables_dir: str,
+                           settings: RunSettings | None = None) -> DataFrame:
+    return outcomes.number_failure_history(Tables(spark, tables_dir).attempts())
+
+
+# ------------------------------------------------------------------ ledger analytics
+def ledger_daily_status_counts(spark: SparkSession, tables_dir: str,
+                               settings: RunSettings | None = None) -> DataFrame:
+    return ledger.daily_status_counts(Tables(spark, tables_dir).ledger())
+
+
+def repeat_contacts_same_day(spark: SparkSession, tables_dir: str,
+                             settings: RunSettings | None = None) -> DataFrame:
+    return ledger.repeat_contacts_same_day(Tables(spark, tables_dir).ledger())
+
+
+def ledger_duplicate_inserts(spark: SparkSession, tables_dir: str,
+                             settings: RunSettings | None = None) -> DataFrame:
+    return ledger.duplicate_inserts(Tables(spark, tables_dir).ledger())
+
+
+def last_contact_per_mother(spark: SparkSession, tables_dir: str,
+                            settings: RunSettings | None = None) -> DataFrame:
+    return ledger.last_contact_per_mother(Tables(spark, tables_dir).ledger())
+
+
+def template_send_summary(spark: SparkSession, tables_dir: str,
+                          settings: RunSettings | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ledger.template_send_summary(t.templates(), t.ledger())
+
+
+def outreach_outcome_pivot(spark: SparkSession, tables_dir: str,
+                           settings: RunSettings | None = None) -> DataFrame:
+    r = Tables(spark, tables_dir).report()
+    return (r.where(F.col("mode").isNull() | (F.col("mode") != "Testing"))
+             .groupBy("month", "city", "outcome").agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def reminder_visit_followup(spark: SparkSession, tables_dir: str,
+                            settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    t = Tables(spark, tables_dir)
+    return quality.visit_followup(t.ledger(), t.observations(), s)
+
+
+# ------------------------------------------------------------------ gateway log
+def gateway_log_entries(spark: SparkSession, tables_dir: str,
+                        settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    log = gateway.read_landed_log(spark, Tables(spark, tables_dir).path("gateway_log"))
+    return gateway.log_entries(log, s.name_key)
+
+
+def gateway_log_for_day(spark: SparkSession, tables_dir: str,
+                        settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    log = gateway.read_landed_log(spark, Tables(spark, tables_dir).path("gateway_log"))
+    return gateway.log_for_day(log, s)
+
+
+def gateway_log_reconciliation(spark: SparkSession, tables_dir: str,
+                               settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    log = gateway.read_landed_log(spark, Tables(spark, tables_dir).path("gateway_log"))
+    return gateway.reconcile(anc_due_list(spark, tables_dir, s), log, s)
+
+
+def gateway_broadcast_daily_counts(spark: SparkSession, tables_dir: str,
+                                   settings: RunSettings | None = None) -> DataFrame:
+    return gateway.broadcast_daily_counts(Tables(spark, tables_dir).gateway_log())
+
+
+def ledger_gateway_mismatch(spark: SparkSession, tables_dir: str,
+                            settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    t = Tables(spark, tables_dir)
+    return gateway.ledger_without_broadcast(t.ledger(), t.gateway_log(), s.name_key)
+
+
+# ------------------------------------------------------------------ data quality
+def observation_quality_report(spark: SparkSession, tables_dir: str,
+                               settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return quality.quality_report(Tables(spark, tables_dir).observations(), s)
+
+
+def malformed_reading_quarantine(spark: SparkSession, tables_dir: str,
+                                 settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return quality.malformed_readings(Tables(spark, tables_dir).observations(), s)
+
+
+def duplicate_observation_rows(spark: SparkSession, tables_dir: str,
+                               settings: RunSettings | None = None) -> DataFrame:
+    return quality.duplicate_rows(Tables(spark, tables_dir).observations())
+
+
+def late_observations(spark: SparkSession, tables_dir: str,
+                      settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return quality.late_observations(Tables(spark, tables_dir).observations(), s)
+
+
+def observation_version_changes(spark: SparkSession, tables_dir: str,
+                                settings: RunSettings | None = None) -> DataFrame:
+    return quality.version_changes(Tables(spark, tables_dir).observations())
+
+
+def observations_per_source_daily(spark: SparkSession, tables_dir: str,
+                                  settings: RunSettings | None = None) -> DataFrame:
+    return quality.per_source_daily(Tables(spark, tables_dir).observations())
+
+
+def name_variants_per_mother(spark: SparkSession, tables_dir: str,
+                             settings: RunSettings | None = None) -> DataFrame:
+    return quality.name_variants(Tables(spark, tables_dir).observations())
+
+
+def patient_visit_history(spark: SparkSession, tables_dir: str,
+                          settings: RunSettings | None = None) -> DataFrame:
+    return quality.visit_history(Tables(spark, tables_dir).observations())
+
+
+def identifier_conflicts(spark: SparkSession, tables_dir: str,
+                         settings: RunSettings | None = None) -> DataFrame:
+    return quality.identifier_conflicts(Tables(spark, tables_dir).observations())
+
+
+def invalid_contacts_by_district(spark: SparkSession, tables_dir: str,
+                                 settings: RunSettings | None = None) -> DataFrame:
+    return quality.invalid_contacts_by_district(Tables(spark, tables_dir).observations())
+
+
+def shared_phone_numbers(spark: SparkSession, tables_dir: str,
+                         settings: RunSettings | None = None) -> DataFrame:
+    return quality.shared_phone_numbers(Tables(spark, tables_dir).observations())
+
+
+def patient_latest_contact(spark: SparkSession, tables_dir: str,
+                           settings: RunSettings | None = None) -> DataFrame:
+    return quality.latest_contacts(Tables(spark, tables_dir).observations())
+
+
+def mother_identity_clusters(spark: SparkSession, tables_dir: str,
+                             settings: RunSettings | None = None) -> DataFrame:
+    return identity.identity_clusters(Tables(spark, tables_dir).observations())
+
+
+# ------------------------------------------------------------------ approximate views
+def approx_distinct_mothers_by_district(spark: SparkSession, tables_dir: str,
+                                        settings: RunSettings | None = None) -> DataFrame:
+    obs = Tables(spark, tables_dir).observations().select("district", "identifier")
+    return approx.approx_distinct(obs, ["district"], "identifier", "mothers")
+
+
+def approx_gestational_age_quantiles(spark: SparkSession, tables_dir: str,
+                                     settings: RunSettings | None = None) -> DataFrame:
+    best = best_reading_per_mother(spark, tables_dir, settings)
+    return approx.approx_quantiles(best, ["district"], "gestational_age")
+
+
+def approx_daily_reach(spark: SparkSession, tables_dir: str,
+                       settings: RunSettings | None = None) -> DataFrame:
+    sent = (Tables(spark, tables_dir).ledger().where(F.col("status") == "sent")
+            .select(F.to_date("timestamp").alias("send_date"), "template", "identifier"))
+    return approx.approx_distinct(sent, ["send_date", "template"], "identifier", "reached")
