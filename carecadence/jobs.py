@@ -22,9 +22,11 @@ from carecadence.operators import (
     quality,
     readings,
 )
+from carecadence.plans import daily_run
 from carecadence.plans import due_list as due
 from carecadence.settings import RunSettings, resolve
 from carecadence.sources.tables import Tables
+from carecadence.streaming import jobs as stream_jobs
 
 
 def observation_readings(spark: SparkSession, tables_dir: str,
@@ -365,3 +367,55 @@ def approx_daily_reach(spark: SparkSession, tables_dir: str,
     sent = (Tables(spark, tables_dir).ledger().where(F.col("status") == "sent")
             .select(F.to_date("timestamp").alias("send_date"), "template", "identifier"))
     return approx.approx_distinct(sent, ["send_date", "template"], "identifier", "reached")
+
+
+# ------------------------------------------------------------------ runs and sinks
+def anc_daily_run(spark: SparkSession, tables_dir: str,
+                  settings: RunSettings | None = None) -> DataFrame:
+    return daily_run.daily_run(spark, tables_dir, resolve(spark, settings))
+
+
+def ledger_append(spark: SparkSession, tables_dir: str,
+                  settings: RunSettings | None = None) -> DataFrame:
+    return daily_run.ledger_after_append(spark, tables_dir, resolve(spark, settings))
+
+
+def report_append(spark: SparkSession, tables_dir: str,
+                  settings: RunSettings | None = None) -> DataFrame:
+    return daily_run.report_after_append(spark, tables_dir, resolve(spark, settings))
+
+
+def ledger_compaction(spark: SparkSession, tables_dir: str,
+                      settings: RunSettings | None = None) -> DataFrame:
+    return daily_run.compacted_ledger(spark, tables_dir)
+
+
+def outbox_dispatch(spark: SparkSession, tables_dir: str,
+                    settings: RunSettings | None = None) -> DataFrame:
+    return daily_run.outbox_dispatch(spark, tables_dir, resolve(spark, settings))
+
+
+# ------------------------------------------------------------------ streaming
+def send_suppression_stream(spark: SparkSession, tables_dir: str,
+                            settings: RunSettings | None = None) -> DataFrame:
+    return stream_jobs.send_suppression(spark, tables_dir)
+
+
+def ledger_stream_daily_counts(spark: SparkSession, tables_dir: str,
+                               settings: RunSettings | None = None) -> DataFrame:
+    return stream_jobs.ledger_daily_counts(spark, tables_dir)
+
+
+def observation_stream_dedup(spark: SparkSession, tables_dir: str,
+                             settings: RunSettings | None = None) -> DataFrame:
+    return stream_jobs.observation_dedup(spark, tables_dir)
+
+
+def gateway_log_stream_entries(spark: SparkSession, tables_dir: str,
+                               settings: RunSettings | None = None) -> DataFrame:
+    return stream_jobs.gateway_entries(spark, tables_dir)
+
+
+def attempt_stream_outcomes(spark: SparkSession, tables_dir: str,
+                            settings: RunSettings | None = None) -> DataFrame:
+    return stream_jobs.attempt_outcomes(spark, tables_dir)

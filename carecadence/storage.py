@@ -17,21 +17,26 @@ SUBDIR = "carecadence"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set on the context for ``DataFrame.checkpoint``.
+    """The shared checkpoint folder, also set on the context for ``DataFrame.checkpoint``.
+
+    The configured folder itself is returned (not the per-application
+    subfolder Spark creates), so run state survives a restarted application.
 
     A cluster session must name it in ``spark.checkpoint.dir``; a local
     session without one gets a new scratch folder.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-        configured = tempfile.mkdtemp(prefix="carecadence-state-")
-    sc.setCheckpointDir(configured)
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="carecadence-state-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
