@@ -17,6 +17,7 @@ from carecadence.operators import (
     gateway,
     identity,
     ledger,
+    models,
     outcomes,
     outreach,
     quality,
@@ -26,6 +27,7 @@ from carecadence.plans import daily_run
 from carecadence.plans import due_list as due
 from carecadence.settings import RunSettings, resolve
 from carecadence.sources.tables import Tables
+from carecadence.storage import checkpoint_root
 from carecadence.streaming import jobs as stream_jobs
 
 
@@ -419,3 +421,20 @@ def gateway_log_stream_entries(spark: SparkSession, tables_dir: str,
 def attempt_stream_outcomes(spark: SparkSession, tables_dir: str,
                             settings: RunSettings | None = None) -> DataFrame:
     return stream_jobs.attempt_outcomes(spark, tables_dir)
+
+
+# ------------------------------------------------------------------ prediction
+def delivery_failure_model(spark: SparkSession, tables_dir: str,
+                           settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    checkpoint_root(spark)
+    t = Tables(spark, tables_dir)
+    return models.delivery_failure_scores(t.attempts(), t.observations(), s)
+
+
+def reminder_response_model(spark: SparkSession, tables_dir: str,
+                            settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    checkpoint_root(spark)
+    t = Tables(spark, tables_dir)
+    return models.reminder_response_scores(t.ledger(), t.observations(), s)
