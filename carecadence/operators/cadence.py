@@ -59,16 +59,18 @@ def best_reading(readings: DataFrame, s: RunSettings) -> DataFrame:
     before the shuffle, so a placeholder identifier held by many mothers
     sends at most one row per map task.
     """
-    w = Window.partitionBy("identifier").orderBy(*best_reading_order())
+    keys = ["as_of", "identifier"] if "as_of" in readings.columns else ["identifier"]
+    w = Window.partitionBy(*keys).orderBy(*best_reading_order())
     top = (readings.withColumn("_rank", F.row_number().over(w))
                    .where(F.col("_rank") == 1).drop("_rank"))
-    return with_stage(top, s).where(F.col("trimester") > 0).select(*BEST_COLUMNS)
+    extra = ["as_of"] if "as_of" in readings.columns else []
+    return with_stage(top, s).where(F.col("trimester") > 0).select(*extra, *BEST_COLUMNS)
 
 
 def with_cadence(df: DataFrame, s: RunSettings) -> DataFrame:
     """Add ``week_range`` (cadence in weeks) and ``day_diff`` (days since LMP + lead)."""
     c1, c2, c3 = s.cadence_weeks
-    t = F.lit(s.as_of)
+    t = F.col("as_of")
     lmp = parse_day(F.col("last_mens_date"))
     return (df.withColumn("week_range", F.when(F.col("trimester") == 1, F.lit(c1))
                                          .when(F.col("trimester") == 2, F.lit(c2))
@@ -85,15 +87,15 @@ def due_rule(s: RunSettings) -> Column:
     """
     d = F.col("day_diff")
     anchored = (d > 0) & (d % (F.lit(7) * F.col("week_range")) == 0)
-    weekday = (d < 0) & (F.dayofweek(F.lit(s.as_of)) == F.col("trimester") + F.lit(s.lead_days - 1))
+    weekday = (d < 0) & (F.dayofweek(F.col("as_of")) == F.col("trimester") + F.lit(s.lead_days - 1))
     return F.coalesce(anchored | weekday, F.lit(False))
 
 
 def due_by_rule(best: DataFrame, s: RunSettings) -> DataFrame:
-    """Mothers whose best reading makes them due on T, with the next visit date."""
+    """Mothers whose best reading makes them due on their run date, with the next visit date."""
     return (with_cadence(best, s).where(due_rule(s))
-            .withColumn("next_visit_date", F.lit(s.next_visit))
-            .select(*DUE_COLUMNS))
+            .withColumn("next_visit_date", F.date_add(F.col("as_of"), s.lead_days))
+            .select("as_of", *DUE_COLUMNS))
 
 
 def visit_reading_maxima(readings: DataFrame, s: RunSettings) -> DataFrame:

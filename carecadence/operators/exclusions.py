@@ -2,55 +2,81 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.functions.dates import utc_date
 from carecadence.functions.json import json_scalar
+from carecadence.operators.readings import day_span
 from carecadence.settings import RunSettings
 
 
-def closing_condition_matches(conditions: DataFrame, s: RunSettings) -> DataFrame:
-    """(identifier, telecom) per condition row x closing coding x telecom element.
+def closing_matches_by_day(conditions: DataFrame, s: RunSettings, start=None, end=None) -> DataFrame:
+    """(as_of, identifier, telecom) per condition row x closing coding x telecom element x run date.
 
     A coding closes the pregnancy when its ``$.code`` is exactly one of the
     closing codes, in any code system, and the condition was updated (UTC
-    date) after the look-back floor. A condition without telecom elements
+    date) after ``as_of - lookback``. A condition without telecom elements
     yields nothing, even when it has an identifier.
     """
+    start = start or s.as_of
+    end = end or s.as_of
+    lookback = 7 * s.lookback_weeks
     codes = list(s.closing_codes)
     closing = F.filter(F.coalesce(F.col("codings"), F.array()),
                        lambda c: json_scalar(c, "$.code").isin(codes))
+    updated = utc_date(F.col("last_updated"))
+    # updated > T - lookback  <=>  T <= updated + lookback - 1
     return (conditions
-            .where(utc_date(F.col("last_updated")) > F.lit(s.lmp_floor))
-            .select("identifier", "telecoms", F.explode(closing).alias("_coding"))
-            .select("identifier",
+            .where(updated > F.lit(start - timedelta(days=lookback)))
+            .select("identifier", "telecoms",
+                    day_span(F.date_add(updated, lookback - 1), start, end).alias("_days"),
+                    F.explode(closing).alias("_coding"))
+            .select(F.explode("_days").alias("as_of"), "identifier", "telecoms")
+            .select("as_of", "identifier",
                     F.explode(F.transform(F.col("telecoms"),
                                           lambda t: json_scalar(t, "$.value"))).alias("telecom")))
 
 
+def closing_condition_matches(conditions: DataFrame, s: RunSettings) -> DataFrame:
+    """(identifier, telecom) of recent closing conditions for run date T."""
+    return closing_matches_by_day(conditions, s).drop("as_of")
+
+
+def contacted_by_day(ledger: DataFrame, s: RunSettings, start=None, end=None) -> DataFrame:
+    """(as_of, identifier, mobile_no) of ledger rows of this template written on each run date."""
+    start = start or s.as_of
+    end = end or s.as_of
+    day = F.to_date(F.col("timestamp"))
+    return (ledger.where((F.col("template") == F.lit(s.template_id))
+                         & (day >= F.lit(start)) & (day <= F.lit(end)))
+                  .select(day.alias("as_of"), "identifier", "mobile_no"))
+
+
 def contacted_today(ledger: DataFrame, s: RunSettings) -> DataFrame:
     """Ledger rows of this template written on T (wall-clock date), any status."""
-    return (ledger.where((F.col("template") == F.lit(s.template_id))
-                         & (F.to_date(F.col("timestamp")) == F.lit(s.as_of)))
-                  .select("identifier", "mobile_no"))
+    return contacted_by_day(ledger, s).drop("as_of")
 
 
 def _distinct_keys(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """Distinct non-NULL values of a key; a partial aggregate dedupes before the shuffle."""
-    return df.where(F.col(column).isNotNull()).select(F.col(column).alias(alias)).distinct()
+    """Distinct (as_of, non-NULL key); a partial aggregate dedupes before the shuffle."""
+    return (df.where(F.col(column).isNotNull())
+              .select(F.col("as_of").alias("_day"), F.col(column).alias(alias)).distinct())
 
 
 def exclude_matches(due: DataFrame, matches: DataFrame, id_col: str, phone_col: str) -> DataFrame:
-    """Drop rows whose identifier or telecom equals a key of ``matches``.
+    """Drop rows whose identifier or telecom equals a key of ``matches`` on the same run date.
 
     The OR join is split into two anti joins on equality, so no nested-loop
     join is planned. NULL never matches and ``''`` matches ``''``.
     """
     ids = _distinct_keys(matches, id_col, "_key")
     phones = _distinct_keys(matches, phone_col, "_key")
-    kept = due.join(ids, due["identifier"] == ids["_key"], "left_anti")
-    return kept.join(phones, kept["telecom"] == phones["_key"], "left_anti")
+    kept = due.join(ids, (due["as_of"] == ids["_day"]) & (due["identifier"] == ids["_key"]), "left_anti")
+    return kept.join(phones, (kept["as_of"] == phones["_day"]) & (kept["telecom"] == phones["_key"]),
+                     "left_anti")
 
 
 def match_multiplicity(due: DataFrame, matches: DataFrame, id_col: str, phone_col: str,
@@ -62,13 +88,15 @@ def match_multiplicity(due: DataFrame, matches: DataFrame, id_col: str, phone_co
     telecom. Counts come from two grouped equi joins instead of an OR join.
     """
     by_id = (matches.where(F.col(id_col).isNotNull())
-             .groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("_n_id")))
+             .groupBy(F.col("as_of").alias("_d1"), F.col(id_col).alias("_id"))
+             .agg(F.count(F.lit(1)).alias("_n_id")))
     by_phone = (matches.where(F.col(phone_col).isNotNull())
-                .groupBy(F.col(phone_col).alias("_phone"))
+                .groupBy(F.col("as_of").alias("_d2"), F.col(phone_col).alias("_phone"))
                 .agg(F.count(F.lit(1)).alias("_n_phone"),
                      F.count(F.when(F.col(id_col).isNull(), F.lit(1))).alias("_n_null")))
-    j = (due.join(by_id, due["identifier"] == by_id["_id"], "left")
-            .join(by_phone, F.col("telecom") == by_phone["_phone"], "left"))
+    j = (due.join(by_id, (due["as_of"] == by_id["_d1"]) & (due["identifier"] == by_id["_id"]), "left")
+            .join(by_phone, (F.col("as_of") == by_phone["_d2"]) & (F.col("telecom") == by_phone["_phone"]),
+                  "left"))
     matched = F.coalesce(F.col("_n_id"), F.lit(0)) + F.coalesce(F.col("_n_phone"), F.lit(0)) > 0
     return (j.withColumn(out, F.when(matched, F.coalesce(F.col("_n_null"), F.lit(0))).otherwise(F.lit(1)))
-             .drop("_id", "_n_id", "_phone", "_n_phone", "_n_null"))
+             .drop("_d1", "_id", "_n_id", "_d2", "_phone", "_n_phone", "_n_null"))

@@ -9,6 +9,8 @@ fanned out over the row's name and telecom elements.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,51 +90,68 @@ def _top_level_reading(s: RunSettings) -> Column:
     return F.when(F.coalesce(wanted, F.lit(False)), F.array(one)).otherwise(F.array())
 
 
-def candidate_rows(obs: DataFrame, s: RunSettings) -> DataFrame:
-    """Rows whose visit falls in the visit window and that may hold a reading.
+def day_span(first: Column, start, end) -> Column:
+    """Run dates from ``start`` to ``end`` for which a value dated ``first`` counts.
+
+    A row counts on day T when ``first >= T``; the result is the (possibly
+    empty) array of those days, so one scan serves a whole range of days.
+    """
+    last = F.least(F.lit(end), first)
+    return F.when(last >= F.lit(start), F.sequence(F.lit(start), last)).otherwise(F.array().cast("array<date>"))
+
 
+def raw_readings(obs: DataFrame, s: RunSettings, start=None, end=None) -> DataFrame:
+    """One row per observation row, reading and run date before the name/telecom fan-out.
+
+    A row counts on run date T when its visit falls after ``T - visit_weeks``.
     The ``active`` test is the loosest of the branch tests and reaches the
     Parquet scan as a pushed filter.
     """
+    start = start or s.as_of
+    end = end or s.as_of
     visit = parse_day(F.col("visit_date"))
-    return (obs.where(F.col("active").isNull() | (F.col("active") == F.lit("true")))
-               .where(visit > F.lit(s.visit_floor)))
-
-
-def raw_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
-    """One row per observation row and reading, before the name/telecom fan-out."""
-    rows = candidate_rows(obs, s)
+    # visit > T - 7w  <=>  T <= visit + 7w - 1
+    valid_until = F.date_add(visit, 7 * s.visit_weeks - 1)
+    rows = (obs.where(F.col("active").isNull() | (F.col("active") == F.lit("true")))
+               .where(visit > F.lit(start - timedelta(days=7 * s.visit_weeks))))
     readings = F.concat(_component_readings(s), _top_level_reading(s))
     return (rows.select("source", "patient_id", "identifier", "names", "telecoms",
                         "district", "city", "visit_date",
+                        day_span(valid_until, start, end).alias("_days"),
                         F.explode(readings).alias("r"))
-                .select("*", "r.*").drop("r"))
+                .select("*", "r.*").drop("r")
+                .withColumn("as_of", F.explode("_days")).drop("_days"))
 
 
-def observation_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
-    """Every gestational-age reading usable on ``s.as_of``, fanned out over names and telecoms.
-
-    LMP readings must parse and fall after ``as_of - lookback``; GA is the
-    number of week boundaries from the LMP to T. Reported weeks are aged by
-    the week boundaries from the visit to T and carry ``''`` as LMP text.
-    Malformed values make a NULL GA (LMP readings that do not parse are
-    dropped), never an error.
-    """
-    t = F.lit(s.as_of)
-    r = raw_readings(obs, s)
+def readings_by_day(obs: DataFrame, s: RunSettings, start=None, end=None) -> DataFrame:
+    """Readings usable on each run date from ``start`` to ``end``, with the date as ``as_of``."""
+    t = F.col("as_of")
+    r = raw_readings(obs, s, start, end)
     is_lmp = F.col("branch").endswith("_lmp")
     lmp = parse_day(F.col("lmp_text"))
     visit = parse_day(F.col("visit_date"))
-    r = r.where(~is_lmp | (lmp > F.lit(s.lmp_floor)))
+    r = r.where(~is_lmp | (lmp > F.date_sub(t, 7 * s.lookback_weeks)))
     r = r.select(
-        "source", "patient_id", "identifier", "names", "telecoms", "district", "city",
+        "as_of", "source", "patient_id", "identifier", "names", "telecoms", "district", "city",
         F.when(is_lmp, F.col("lmp_text")).otherwise(F.lit("")).alias("last_mens_date"),
         F.col("visit_date").alias("last_visit_date"),
         F.when(is_lmp, weeks_between(t, lmp))
          .otherwise(F.col("weeks") + weeks_between(t, visit)).alias("gestational_age"),
         "branch",
     )
-    return fan_out(r).select(*READING_COLUMNS)
+    return fan_out(r).select("as_of", *READING_COLUMNS)
+
+
+def observation_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
+    """Every gestational-age reading usable on ``s.as_of``, fanned out over names and telecoms.
+
+    LMP readings must parse and fall after ``as_of - lookback``; GA is the
+    number of week boundaries from the LMP to T. Reported weeks are aged by
+    the week boundaries from the visit to T and carry ``''`` as LMP text.
+    Malformed values make a NULL GA (LMP readings that do not parse are
+    dropped), never an error.
+    """
+    return readings_by_day(obs, s).drop("as_of")
 
 
 def strict_problems(obs: DataFrame, s: RunSettings) -> DataFrame:

@@ -1,9 +1,7 @@
-"""The due list: mothers to remind on run date T."""
+"""The due list: mothers to remind on a run date, or on every day of a range."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,27 +16,33 @@ class MalformedInputError(ValueError):
 
 
 def best_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
-    return cadence.best_reading(readings.observation_readings(obs, s), s)
-
+    """Each mother's best valid reading on T."""
+    return cadence.best_reading(readings.readings_by_day(obs, s), s).drop("as_of")
 
-def due_before_exclusion(obs: DataFrame, s: RunSettings) -> DataFrame:
-    return cadence.due_by_rule(best_readings(obs, s), s)
 
+def due_by_day(obs: DataFrame, conditions: DataFrame, ledger: DataFrame, s: RunSettings,
+               start=None, end=None, skip_contacted: bool = False) -> DataFrame:
+    """The due list of every run date from ``start`` to ``end`` (default: T alone), tagged ``as_of``.
 
-def due_list(obs: DataFrame, conditions: DataFrame, ledger: DataFrame, s: RunSettings,
-             skip_contacted: bool = False) -> DataFrame:
-    """Mothers due a reminder on T, without closed pregnancies or today's contacts.
-
-    One lazy plan: a single observation scan, one ranking shuffle and four
-    equi anti joins whose right sides are deduplicated keys.
+    One lazy plan whatever the number of days: a single observation scan in
+    which each reading row fans out over the days it counts on, one ranking
+    shuffle keyed by (day, identifier), and equi anti joins keyed by (day,
+    identifier) and (day, telecom) whose right sides are deduplicated keys.
     """
-    due = due_before_exclusion(obs, s)
-    closing = exclusions.closing_condition_matches(conditions, s)
+    r = readings.readings_by_day(obs, s, start, end)
+    due = cadence.due_by_rule(cadence.best_reading(r, s), s)
+    closing = exclusions.closing_matches_by_day(conditions, s, start, end)
     due = exclusions.exclude_matches(due, closing, "identifier", "telecom")
     if not skip_contacted:
-        contacted = exclusions.contacted_today(ledger, s)
+        contacted = exclusions.contacted_by_day(ledger, s, start, end)
         due = exclusions.exclude_matches(due, contacted, "identifier", "mobile_no")
-    return due.select(*DUE_COLUMNS)
+    return due.select("as_of", *DUE_COLUMNS)
+
+
+def due_list(obs: DataFrame, conditions: DataFrame, ledger: DataFrame, s: RunSettings,
+             skip_contacted: bool = False) -> DataFrame:
+    """Mothers due a reminder on T, without closed pregnancies or today's contacts."""
+    return due_by_day(obs, conditions, ledger, s, skip_contacted=skip_contacted).select(*DUE_COLUMNS)
 
 
 def due_list_literal(obs: DataFrame, conditions: DataFrame, ledger: DataFrame,
@@ -48,9 +52,10 @@ def due_list_literal(obs: DataFrame, conditions: DataFrame, ledger: DataFrame,
     A row matched only through records lacking an identifier is kept, once
     per such record and exclusion table.
     """
-    due = due_before_exclusion(obs, s)
-    closing = exclusions.closing_condition_matches(conditions, s)
-    contacted = exclusions.contacted_today(ledger, s)
+    r = readings.readings_by_day(obs, s)
+    due = cadence.due_by_rule(cadence.best_reading(r, s), s)
+    closing = exclusions.closing_matches_by_day(conditions, s)
+    contacted = exclusions.contacted_by_day(ledger, s)
     due = exclusions.match_multiplicity(due, closing, "identifier", "telecom", "_b")
     due = exclusions.match_multiplicity(due, contacted, "identifier", "mobile_no", "_c")
     copies = F.col("_b") * F.col("_c")
@@ -78,24 +83,10 @@ def due_list_strict(obs: DataFrame, conditions: DataFrame, ledger: DataFrame,
     return due_list(obs, conditions, ledger, s)
 
 
-def backfill_days(s: RunSettings) -> list:
-    n = (s.backfill_end - s.backfill_start).days + 1
-    return [s.backfill_start + timedelta(days=i) for i in range(max(n, 0))]
-
-
 def due_list_backfill(obs: DataFrame, conditions: DataFrame, ledger: DataFrame,
                       s: RunSettings) -> DataFrame:
-    """The due list of every day from ``backfill_start`` to ``backfill_end``, tagged ``as_of``.
-
-    Each day is its own lazy plan over the same scans; the union runs as one
-    job, and the days' ranking shuffles share nothing, so they parallelise.
-    """
-    parts = [due_list(obs, conditions, ledger, s.replace(as_of=d))
-             .select(F.lit(d).alias("as_of"), *DUE_COLUMNS) for d in backfill_days(s)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The due list of every day from ``backfill_start`` to ``backfill_end``, against the ledger as stored."""
+    return due_by_day(obs, conditions, ledger, s, s.backfill_start, s.backfill_end)
 
 
 def run_total(due: DataFrame) -> DataFrame:
@@ -121,7 +112,7 @@ def exclusion_audit(obs: DataFrame, conditions: DataFrame, ledger: DataFrame,
     Flags are computed with left joins to deduplicated keys and counted in
     one aggregation; every step appears, with 0 when nothing matched.
     """
-    best = best_readings(obs, s)
+    best = cadence.best_reading(readings.readings_by_day(obs, s), s)
     flagged = cadence.with_cadence(best, s).withColumn("_due", cadence.due_rule(s))
     closing = exclusions.closing_condition_matches(conditions, s)
     contacted = exclusions.contacted_today(ledger, s)
@@ -129,7 +120,7 @@ def exclusion_audit(obs: DataFrame, conditions: DataFrame, ledger: DataFrame,
     def flag(df, matches, match_col, df_col, name):
         keys = (matches.where(F.col(match_col).isNotNull())
                 .select(F.col(match_col).alias(name)).distinct()
-                .withColumn(name, F.col(name)).withColumn(name + "_hit", F.lit(True)))
+                .withColumn(name + "_hit", F.lit(True)))
         return (df.join(keys, df[df_col] == keys[name], "left")
                   .withColumn(name, F.coalesce(F.col(name + "_hit"), F.lit(False)))
                   .drop(name + "_hit"))
