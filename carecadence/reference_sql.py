@@ -8,6 +8,7 @@ and fills in the run parameters.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from carecadence.settings import RunSettings
@@ -22,6 +23,17 @@ FILES: dict[str, tuple[str, tuple[str, ...]]] = {
     "contacted_today": ("operators/contacted_today.sql", ()),
     "anc_due_list": ("plans/anc_due_list.sql",
                      ("best_reading_per_mother", "closing_condition_matches", "contacted_today")),
+    "contact_split": ("operators/contact_split.sql", ()),
+    "server_names": ("operators/server_names.sql", ()),
+    "send_outcomes": ("operators/send_outcomes.sql", ()),
+    "number_failure_history": ("operators/number_failure_history.sql", ()),
+    "ledger_daily_status_counts": ("operators/ledger_daily_status_counts.sql", ()),
+    "repeat_contacts_same_day": ("operators/repeat_contacts_same_day.sql", ()),
+    "ledger_duplicate_inserts": ("operators/ledger_duplicate_inserts.sql", ()),
+    "template_send_summary": ("operators/template_send_summary.sql", ()),
+    "duplicate_observation_rows": ("operators/duplicate_observation_rows.sql", ()),
+    "identifier_conflicts": ("operators/identifier_conflicts.sql", ()),
+    "gateway_log_entries": ("operators/gateway_log_entries.sql", ()),
 }
 
 
@@ -43,6 +55,7 @@ def parameters(s: RunSettings) -> dict:
         "closing_codes": _quoted(s.closing_codes),
         "day": s.day.isoformat(),
         "source_domain": s.source_domain,
+        "source_domain_re": re.escape(s.source_domain),
         "local_run_time": s.local_run_time.strftime("%Y-%m-%d %H:%M:%S"),
     }
 
