@@ -34,6 +34,9 @@ FILES: dict[str, tuple[str, tuple[str, ...]]] = {
     "duplicate_observation_rows": ("operators/duplicate_observation_rows.sql", ()),
     "identifier_conflicts": ("operators/identifier_conflicts.sql", ()),
     "gateway_log_entries": ("operators/gateway_log_entries.sql", ()),
+    "outreach_outcome_pivot": ("operators/outreach_outcome_pivot.sql", ()),
+    "observations_per_source_daily": ("operators/observations_per_source_daily.sql", ()),
+    "ledger_gateway_mismatch": ("operators/ledger_gateway_mismatch.sql", ()),
 }
 
 
