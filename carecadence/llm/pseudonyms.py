@@ -16,8 +16,8 @@ from carecadence.llm.common import col, whole_row
 ROUNDS = 10
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-#: North American numbers: area code and exchange begin with 2 to 9.
-PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)"
+#: Numbers written the North American way. Area codes aren't checked: a mistyped number is still personal.
+PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d([/.])\d\d\1\d{4})(?![\w/-]|\.\d)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 KINDS = {"email": EMAIL, "address": ADDRESS, "phone": PHONE, "date": DATE, "card": CARD}
@@ -91,16 +91,11 @@ def card_pseudonym(card: Column, key: str) -> Column:
 
 
 def phone_pseudonym(phone: Column, key: str) -> Column:
-    """Another number with a valid area code and exchange; a leading country code stays."""
+    """Another ten-digit number in the same notation; a leading country code stays."""
     digits = _digits(phone)
     code = F.substring(digits, F.lit(1), F.length(digits) - 10)
-    ten = F.right(digits, F.lit(10))
-    area, exchange, line = (_number(F.substring(ten, *at)) for at in ((1, 3), (4, 3), (7, 4)))
-    got = permute(((area - 200) * 800 + exchange - 200) * 10000 + line, 10000, 640000, f"{key}|phone")
-    new = F.concat((F.floor(got / 8000000) + 200).cast("string"),
-                   (F.pmod(F.floor(got / 10000), F.lit(800)) + 200).cast("string"),
-                   F.lpad(F.pmod(got, F.lit(10000)).cast("string"), 4, "0"))
-    return _refill(phone, F.concat(code, new))
+    new = permute(_number(F.right(digits, F.lit(10))), 100_000, 100_000, f"{key}|phone")
+    return _refill(phone, F.concat(code, F.lpad(new.cast("string"), 10, "0")))
 
 
 def address_pseudonym(address: Column, key: str) -> Column:
