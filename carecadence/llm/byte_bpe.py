@@ -12,7 +12,6 @@ import base64
 import hashlib
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,8 +25,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Rank bits per word of the lower bitmap.
 WORD = 256
-#: A worker forgets its remembered pieces beyond this number, to bound its memory.
-REMEMBERED = 600_000
+#: A worker forgets the pieces it remembers beyond this number: about 50 MB for words, as much for pre-tokens.
+REMEMBERED = 250_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -143,10 +142,20 @@ def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Calla
     """A function from text to its token ids, packed as little-endian unsigned 32-bit integers."""
     split = regex.compile(pattern).findall
     merge = merger(ranks)
-    short = lru_cache(REMEMBERED)(lambda piece: array("I", merge(piece.encode())).tobytes())
+    known: dict[str, bytes] = {}
 
     def encode_piece(text: str) -> bytes:
-        return b"".join([short(p) if len(p) < 100 else short.__wrapped__(p) for p in split(text)])
+        out = []
+        for piece in split(text):
+            ids = known.get(piece)
+            if ids is None:
+                ids = array("I", merge(piece.encode())).tobytes()
+                if len(known) > REMEMBERED:
+                    known.clear()
+                if len(piece) < 100:
+                    known[piece] = ids
+            out.append(ids)
+        return b"".join(out)
 
     return remembering(encode_piece) if pattern == SPLIT_PATTERN else encode_piece
 
