@@ -107,7 +107,7 @@ def merger(ranks: dict[bytes, int]) -> Callable[[bytes], list[int]]:
     return merge
 
 
-def remembering(encode_piece: Callable[[str], bytes]) -> Callable[[str], bytes]:
+def remembering(encode_piece: Callable[[str], bytes], most: int = REMEMBERED) -> Callable[[str], bytes]:
     """Encode whole texts piece by piece and remember the pieces' ids.
 
     A space before a character that isn't white space always begins a pre-token, so texts
@@ -123,7 +123,7 @@ def remembering(encode_piece: Callable[[str], bytes]) -> Callable[[str], bytes]:
             pass
         if any(not p or p[0].isspace() for p in rest):
             return encode_piece(text)
-        if len(known) > REMEMBERED:
+        if len(known) > most:
             known.clear()
         out = [encode_piece(first)]
         for p in rest:

@@ -24,6 +24,7 @@ LEAST, NORMAL, MOST = 16, 64, 255
 STRICT_BITS, LOOSE_BITS = 7, 4
 #: Bytes hashed at once; longer texts are taken whole.
 BLOCK = 1 << 20
+ROWS = 500
 #: A random number per byte value.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 
@@ -83,7 +84,9 @@ def fingerprint(text: Column) -> Column:
     @F.arrow_udf("string")
     def made(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(fingerprints([t or b"" for t in batch.cast(pa.binary()).to_pylist()]), pa.string())
+            # A few rows at a time: only their texts are copied out of the batch.
+            parts = (batch.slice(at, ROWS).cast(pa.binary()).to_pylist() for at in range(0, len(batch), ROWS))
+            yield pa.array((f for part in parts for f in fingerprints([t or b"" for t in part])), pa.string())
 
     return made(text)
 

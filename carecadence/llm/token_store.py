@@ -28,6 +28,8 @@ BLOCK = 4096
 PERCENTILE = 99
 #: Ids per file, which bounds what one task holds when it writes or reads a file.
 IDS_PER_FILE = 1 << 23
+#: Pieces a worker remembers, about 200 bytes each; a call of the library costs far more than a look-up.
+REMEMBERED = 800_000
 _HEAD = struct.Struct("<IBH")
 _TAIL = struct.Struct("<QQQ")
 
@@ -106,7 +108,8 @@ def library_encoder(vocabulary: str) -> Callable[[str], bytes]:
 
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    return remembering(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+    return remembering(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(),
+                       most=REMEMBERED)
 
 
 def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int,
