@@ -51,7 +51,7 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def local_date(ts, offset_hours: int) -> Column:
-    """Calendar date of an instant in a fixed-offset zone such as UTC+7."""
-    micros = F.unix_micros(_col(ts)) + F.lit(offset_hours * 3_600_000_000)
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+def local_date(ts, zone: str) -> Column:
+    """Calendar date of an instant in a named zone such as ``Asia/Jakarta``."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
+    return wall.cast("date")

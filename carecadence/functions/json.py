@@ -24,7 +24,8 @@ def json_scalar(col: Column | str, path: str) -> Column:
 
 
 def json_text(col: Column | str, path: str) -> Column:
-    """The value at ``path`` re-serialised as JSON text (strings keep their quotes)."""
+    """The value at ``path`` as the JSON text it was written in; strings keep their quotes."""
     col = F.col(col) if isinstance(col, str) else col
     value = F.try_variant_get(F.try_parse_json(col), path, "variant")
-    return F.when(value.isNotNull(), F.to_json(value))
+    is_text = F.schema_of_variant(value) == F.lit("STRING")
+    return F.when(is_text, F.to_json(value)).when(value.isNotNull(), F.get_json_object(col, path))

@@ -1,28 +1,18 @@
-"""Approximate counts and quantiles that stay exact on small groups.
-
-Distinct counts use HyperLogLog++ sketches with 1% relative standard
-deviation, merged map-side. Groups whose estimate is small are recounted
-exactly, so small districts or days never carry sketch error.
-"""
+"""Approximate counts and quantiles in one pass over the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 1000
-RSD = 0.01
+#: Log2 of the sketch's buckets: exact on small groups, about 0.6% standard error on large ones.
+SKETCH_BITS = 15
 
 
 def approx_distinct(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Per group, an estimate of distinct non-NULL ``value``s, exact where the estimate is small."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (df.join(small, [df[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-               .groupBy(*keys).agg(F.count_distinct(value).alias("_exact")))
-    j = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return j.select(*[est[k] for k in keys],
-                    F.coalesce(F.col("_exact"), F.col("_est")).alias(out))
+    """Per group, an estimate of distinct non-NULL ``value``s from sketches merged map-side."""
+    sketch = F.hll_sketch_agg(value, SKETCH_BITS)
+    return df.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias(out))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:

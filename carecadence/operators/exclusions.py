@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from carecadence.operators.readings import day_span
 from carecadence.settings import RunSettings
 
 
+def _utc_midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+
+
 def closing_matches_by_day(conditions: DataFrame, s: RunSettings, start=None, end=None) -> DataFrame:
     """(as_of, identifier, telecom) per condition row x closing coding x telecom element x run date.
 
@@ -30,7 +34,7 @@ def closing_matches_by_day(conditions: DataFrame, s: RunSettings, start=None, en
     updated = utc_date(F.col("last_updated"))
     # updated > T - lookback  <=>  T <= updated + lookback - 1
     return (conditions
-            .where(updated > F.lit(start - timedelta(days=lookback)))
+            .where(F.col("last_updated") >= F.lit(_utc_midnight(start - timedelta(days=lookback - 1))))
             .select("identifier", "telecoms",
                     day_span(F.date_add(updated, lookback - 1), start, end).alias("_days"),
                     F.explode(closing).alias("_coding"))
@@ -50,8 +54,10 @@ def contacted_by_day(ledger: DataFrame, s: RunSettings, start=None, end=None) ->
     start = start or s.as_of
     end = end or s.as_of
     day = F.to_date(F.col("timestamp"))
+    # The stored times are compared as they are, so the scan can skip files and row groups.
+    first, after = (F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in (start, end + timedelta(days=1)))
     return (ledger.where((F.col("template") == F.lit(s.template_id))
-                         & (day >= F.lit(start)) & (day <= F.lit(end)))
+                         & (F.col("timestamp") >= first) & (F.col("timestamp") < after))
                   .select(day.alias("as_of"), "identifier", "mobile_no"))
 
 

@@ -5,43 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carecadence.operators.components import connected_components
 from carecadence.operators.readings import telecom_values
-from carecadence.storage import checkpoint_root
 
 
-def identity_clusters(obs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of identifiers linked by telecom values.
+def identity_clusters(obs: DataFrame) -> DataFrame:
+    """Groups of identifiers linked by shared phone values, however long the chain.
 
-    Minimum-label propagation over the identifier-telecom graph: each round
-    a telecom takes the smallest label of its identifiers and each
-    identifier the smallest label of its telecoms. Labels are checkpointed
-    each round, so lineage stays short and a lost executor recomputes one
-    round at most. Stops when no label changes; a hub value (a shared or
-    placeholder number) only costs one aggregated row per round.
+    Identifiers and phone values are the nodes of one graph. A cluster is named after its
+    smallest identifier; an identifier without a phone value is a cluster of its own.
     """
-    spark = obs.sparkSession
-    checkpoint_root(spark)
-    ids = obs.where(F.col("identifier").isNotNull()).select("identifier")
-    edges = (obs.where(F.col("identifier").isNotNull())
-                .select("identifier", F.explode(telecom_values()).alias("telecom"))
-                .where(F.col("telecom").isNotNull() & (F.col("telecom") != "")).distinct()
-                .checkpoint())
-    labels = ids.distinct().withColumn("label", F.col("identifier")).checkpoint()
-    for _ in range(max_rounds):
-        per_phone = (edges.join(labels, "identifier")
-                     .groupBy("telecom").agg(F.min("label").alias("phone_label")))
-        proposal = (edges.join(per_phone, "telecom")
-                    .groupBy("identifier").agg(F.min("phone_label").alias("proposal")))
-        new = (labels.join(proposal, "identifier", "left")
-               .select("identifier",
-                       F.least(F.col("label"), F.coalesce(F.col("proposal"), F.col("label"))).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "identifier")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    known = obs.where(F.col("identifier").isNotNull())
+    # The prefixes keep both kinds of node apart and put identifiers first.
+    links = (known.select(F.concat(F.lit("i"), "identifier").alias("mother"), F.explode(telecom_values()).alias("telecom"))
+                  .where(F.col("telecom") != "").select("mother", F.concat(F.lit("t"), "telecom").alias("phone")))
+    found = (connected_components(links, "mother", "phone").where(F.col("node").startswith("i"))
+             .select(F.substring("node", 2, 2 ** 31 - 1).alias("_id"), F.substring("component", 2, 2 ** 31 - 1).alias("_first")))
+    labels = (known.select("identifier").distinct().join(found, F.col("identifier") == F.col("_id"), "left")
+                   .select("identifier", F.coalesce("_first", "identifier").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("identifier", F.col("label").alias("cluster"), "size")

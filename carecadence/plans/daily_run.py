@@ -31,7 +31,7 @@ from carecadence.settings import RunSettings
 from carecadence.sources import sinks
 from carecadence.sources.schemas import LEDGER_COLUMNS
 from carecadence.sources.tables import Tables
-from carecadence.storage import exists, state_dir
+from carecadence.storage import content_mark, exists, mark_done, state_dir
 
 IMPORT_BATCH = "import"
 
@@ -56,21 +56,34 @@ def _stored(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _import_once(spark: SparkSession, source: str, target: str, load) -> None:
+    """Run ``load`` unless it has completed for what ``source`` holds now.
+
+    The mark is left after the import commits. A failed import leaves none, so the next run
+    repeats it, and so does a grown export; both replace the rows imported before.
+    """
+    mark = f"{target}_imports/{content_mark(spark, source)}"
+    if not exists(spark, mark):
+        load()
+        mark_done(spark, mark)
+
+
 def ensure_ledger(spark: SparkSession, tables: Tables, paths: RunPaths) -> None:
-    """Load the exported ledger into the partitioned ledger table, once."""
-    if not exists(spark, paths.ledger):
-        sinks.append_ledger(tables.ledger(), paths.ledger, IMPORT_BATCH)
+    """Bring all rows of the exported ledger into the partitioned ledger table."""
+    _import_once(spark, tables.path("sent_status"), paths.ledger,
+                 lambda: sinks.append_ledger(tables.ledger(), paths.ledger, IMPORT_BATCH))
 
 
 def ensure_report(spark: SparkSession, tables: Tables, paths: RunPaths) -> None:
-    """Load the exported report sheet into the partitioned report table, once."""
-    if not exists(spark, paths.report):
-        sinks.append_report(tables.report(), paths.report, IMPORT_BATCH)
+    """Bring all rows of the exported report sheet into the partitioned report table."""
+    _import_once(spark, tables.path("outreach_report"), paths.report,
+                 lambda: sinks.append_report(tables.report(), paths.report, IMPORT_BATCH))
 
 
 def message_key(s: RunSettings, attempt: int):
     """Idempotency key of a message: template, identifier, day and attempt number."""
-    return F.sha2(F.concat_ws("|", F.lit(s.template_id), F.coalesce(F.col("identifier"), F.lit("")),
+    mother = F.coalesce(F.concat(F.lit("id:"), "identifier"), F.lit("none"))  # an empty identifier is not a missing one
+    return F.sha2(F.concat_ws("|", F.lit(s.template_id), mother,
                               F.lit(s.as_of.isoformat()), F.lit(str(attempt))), 256)
 
 
@@ -161,19 +174,20 @@ ATTEMPT_SCHEMA = T.StructType([
 ])
 
 
-def dispatch(outbox: DataFrame, sender, path: str, partitions: int = 8) -> DataFrame:
+def dispatch(outbox: DataFrame, sender, path: str, connections: int | None = None) -> DataFrame:
     """Hand each message to ``sender`` and record one attempt row per call.
 
     ``sender(message: dict, key: str) -> int`` returns the gateway's status
     code; a 500 on the first number is retried once on the second. The
     attempts are written once to ``path`` and read back, so Spark never
     re-runs the sends when the result is used again; keys let a sender that
-    honours them drop a repeated call after a task retry.
+    honours them drop a repeated call after a task retry. ``connections`` limits
+    how many tasks call the gateway at once; without it the outbox's partitions decide.
     """
     spark = outbox.sparkSession
     if not exists(spark, path + "/_SUCCESS"):
-        (outbox.repartition(partitions, "message_key")
-               .mapInPandas(deliver(sender), ATTEMPT_SCHEMA)
+        spread = outbox.repartition(connections, "message_key") if connections else outbox
+        (spread.mapInPandas(deliver(sender), ATTEMPT_SCHEMA)
                .write.mode("overwrite").parquet(path))
     return spark.read.schema(ATTEMPT_SCHEMA).parquet(path)
 

@@ -1,14 +1,14 @@
 """Where jobs keep what they write: run state, sinks and checkpoints.
 
-Everything lives under the shared folder named by ``spark.checkpoint.dir``,
-so every executor sees it and a lost executor loses nothing. Only a local
-session without that setting gets a fresh scratch folder of its own.
+Checkpoints go to the shared folder named by ``spark.checkpoint.dir``, the send
+ledger and other lasting state to ``carecadence.state_dir``. Every executor sees
+both, so a lost executor loses nothing. Only a local session without these
+settings gets a fresh scratch folder of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -40,16 +40,49 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def state_root(spark: SparkSession) -> str:
+    """Where the ledger, reports and run state live: the session option ``carecadence.state_dir``.
+
+    This is data to keep, unlike checkpoints, so a cluster session must name a folder for
+    it. Only local sessions fall back to the checkpoint folder.
+    """
+    configured = spark.conf.get("carecadence.state_dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set carecadence.state_dir to a folder for the send ledger and run state")
+    return checkpoint_root(spark)
+
+
 def state_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Folder for state derived from one set of input tables (ledger, reports, streams)."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    root = checkpoint_root(spark)
-    return "/".join([root, SUBDIR, tag, *parts])
+    """Folder for state derived from one set of input tables (ledger, reports, streams).
+
+    The tables' full address names it, so it doesn't depend on where the job was started.
+    """
+    path, fs = _on_file_system(spark, tables_dir)
+    tag = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
+    return "/".join([state_root(spark), SUBDIR, tag, *parts])
+
+
+def _on_file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def content_mark(spark: SparkSession, path: str) -> str:
+    """A short name for what ``path`` holds now: it changes when files are added or replaced."""
+    p, fs = _on_file_system(spark, path)
+    whole, times = fs.getContentSummary(p), fs.getFileStatus(p).getModificationTime()
+    return hashlib.sha1(f"{whole.getLength()} {whole.getFileCount()} {times}".encode()).hexdigest()[:16]
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Leave an empty file that says a step is complete."""
+    p, fs = _on_file_system(spark, path)
+    fs.create(p).close()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p, fs = _on_file_system(spark, path)
+    return fs.exists(p)

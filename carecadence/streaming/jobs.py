@@ -21,16 +21,18 @@ from pyspark.sql.streaming import DataStreamReader
 
 from carecadence.operators.outcomes import OUTCOME_KEYS
 from carecadence.sources import schemas
-from carecadence.storage import state_dir
+from carecadence.storage import exists, state_dir
 
 
-def source(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def source(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of a landing folder, oldest first.
 
     A table stored as one file is streamed from its folder with a file-name
     filter, since a file stream watches folders.
     """
-    reader: DataStreamReader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader: DataStreamReader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not _is_dir(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
@@ -55,9 +57,23 @@ def write_epoch(path: str):
     return write
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, table: str, mode: str = "update") -> None:
+def write_new_keys(path: str, keys: list[str]):
+    """``foreachBatch`` body: write only rows whose key no earlier batch has written."""
+    replace = write_epoch(path)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        if epoch_id and exists(spark, path):
+            earlier = spark.read.parquet(path).where(F.col("epoch") < epoch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
+            batch = batch.join(earlier, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
+        replace(batch, epoch_id)
+
+    return write
+
+
+def run_until_caught_up(stream: DataFrame, checkpoint: str, table: str, mode: str = "update", write=None) -> None:
     """Process every available file, then stop; a later call resumes from the checkpoint."""
-    q = (stream.writeStream.outputMode(mode).foreachBatch(write_epoch(table))
+    q = (stream.writeStream.outputMode(mode).foreachBatch(write or write_epoch(table))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -80,14 +96,18 @@ def _table_path(tables_dir: str, name: str) -> str:
 
 # ---------------------------------------------------------------- ledger streams
 def send_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Once-a-day suppression: each (identifier, template, local day) once, with its first timestamp."""
+    """Once-a-day suppression: each (identifier, template, local day) is written once, when it first comes.
+
+    ``first_seen`` is its earliest timestamp by then; rows that arrive later change nothing.
+    """
     checkpoint, table = _paths(spark, tables_dir, "send_suppression")
     ledger = source(spark, _table_path(tables_dir, "sent_status"), schemas.LEDGER)
     keyed = (ledger.withColumn("send_date", F.to_date("timestamp"))
              .groupBy("identifier", "template", "send_date")
              .agg(F.min("timestamp").alias("first_seen")))
-    run_until_caught_up(keyed, checkpoint, table)
-    return latest_per_key(spark, table, ["identifier", "template", "send_date"], ["first_seen"])
+    keys = ["identifier", "template", "send_date"]
+    run_until_caught_up(keyed, checkpoint, table, write=write_new_keys(table, keys))
+    return spark.read.parquet(table).select(*keys, "first_seen")
 
 
 def ledger_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
