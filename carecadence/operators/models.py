@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,9 +106,11 @@ def response_features(ledger: DataFrame, obs: DataFrame, s: RunSettings) -> Data
     df = (sends.join(prior, ["id", "template", "send_date"], "left")
                .withColumn("is_train", (is_train & known).cast("double"))
                .withColumn("label", label)
-               .withColumn("dow", F.dayofweek("send_date").cast("double"))
-               .withColumn("template_index", F.abs(F.hash("template") % 97).cast("double")))
-    w = Window.partitionBy("id").orderBy("send_date", "template").rowsBetween(Window.unboundedPreceding, -1)
+               .withColumn("dow", F.dayofweek("send_date").cast("double")))
+    # Earlier sends count once their follow-up window has closed: before that, nobody knows their outcome,
+    # and one visit could set both a feature and the label.
+    w = (Window.partitionBy("id").orderBy(F.unix_date("send_date"))
+               .rangeBetween(Window.unboundedPreceding, -(s.followup_days + 1)))
     sends_before = F.coalesce(F.sum("is_train").over(w), F.lit(0.0))
     follow_before = F.coalesce(F.sum(F.col("is_train") * F.col("label")).over(w), F.lit(0.0))
     df = (df.withColumn("patient_sends_before", sends_before)
@@ -122,6 +124,8 @@ def reminder_response_scores(ledger: DataFrame, obs: DataFrame, s: RunSettings)
     train = feats.where(F.col("is_train") == 1.0)
     score = feats.where(F.col("send_date") >= F.lit(s.model_cutoff))
     model = Pipeline(stages=[
+        StringIndexer(inputCol="template", outputCol="template_number", handleInvalid="keep"),
+        OneHotEncoder(inputCol="template_number", outputCol="template_index"),
         VectorAssembler(inputCols=RESPONSE_FEATURES, outputCol="features", handleInvalid="keep"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
     ]).fit(train)

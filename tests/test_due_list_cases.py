@@ -144,15 +144,22 @@ def test_literal_form_repeats_rows_matched_through_null_identifiers(spark):
     assert due.due_list_literal(obs, cond, led, S).count() == 2
 
 
-def test_single_scan_equals_four_branch_union(spark, sf_tiny):
-    from carecadence.sources.tables import Tables
-    obs = Tables(spark, sf_tiny).observations()
-    single = readings.observation_readings(obs, S)
-    per_branch = [single.where(single.branch == b) for b in readings.BRANCHES]
-    union = per_branch[0]
-    for p in per_branch[1:]:
-        union = union.unionByName(p)
-    assert single.exceptAll(union).count() == 0 and union.exceptAll(single).count() == 0
+def test_each_branch_reads_only_its_own_codes(spark):
+    rows = [obs_row("M-1", [comp_lmp("2023-11-07")]), obs_row("M-2", [])]
+    got = readings.observation_readings(spark.createDataFrame(rows, schemas.OBSERVATIONS), S)
+    assert {(r["identifier"], r["branch"]) for r in got.collect()} == {("M-1", "component_lmp")}
+
+
+def test_every_backfilled_day_equals_that_days_due_list(spark, sf_tiny):
+    from datetime import timedelta
+
+    from carecadence import jobs
+    s = S.replace(backfill_start=S.as_of, backfill_end=S.as_of + timedelta(days=2))
+    days = jobs.due_list_backfill(spark, sf_tiny, s).select("as_of", "identifier").collect()
+    for n in range(3):
+        day = S.as_of + timedelta(days=n)
+        alone = jobs.anc_due_list(spark, sf_tiny, s.replace(as_of=day)).select("identifier").collect()
+        assert sorted(str(r["identifier"]) for r in days if r["as_of"] == day) == sorted(str(r["identifier"]) for r in alone)
 
 
 def test_contacted_today_keeps_repeats(spark):
