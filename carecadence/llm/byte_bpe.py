@@ -25,8 +25,10 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Rank bits per word of the lower bitmap.
 WORD = 256
-#: A worker forgets the pieces it remembers beyond this number: about 50 MB for words, as much for pre-tokens.
-REMEMBERED = 250_000
+#: A worker forgets the pieces it remembers beyond this number: about 20 MB for words, as much for pre-tokens.
+REMEMBERED = 100_000
+#: Rows returned at once, so a worker holds few results beside its input.
+ROWS = 500
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -185,7 +187,8 @@ def encode(text: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         run = once(f"encode {mark}", lambda: text_encoder(shared.value))
         for texts in batches:
-            yield pa.array([run(t.as_py() or "") for t in texts], pa.binary())
+            for at in range(0, len(texts), ROWS):
+                yield pa.array([run(t.as_py() or "") for t in texts.slice(at, ROWS)], pa.binary())
 
     return ids(text)
 
@@ -198,7 +201,8 @@ def decode(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = once(f"decode {mark}", lambda: {i: token for token, i in shared.value.items()})
         for packed in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(p.as_py() or b"", "<u4").tolist()))
-                            for p in packed], pa.binary())
+            for at in range(0, len(packed), ROWS):
+                yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(p.as_py() or b"", "<u4").tolist()))
+                                for p in packed.slice(at, ROWS)], pa.binary())
 
     return text(ids)
