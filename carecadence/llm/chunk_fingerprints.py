@@ -81,12 +81,12 @@ def fingerprints(texts: list[bytes]) -> Iterator[str]:
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of each text; null texts count as empty. Equal texts have equal ones."""
+    # Not an iterator function: Spark runs several of these in one worker, and only one of those.
     @F.arrow_udf("string")
-    def made(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            # A few rows at a time: only their texts are copied out of the batch.
-            parts = (batch.slice(at, ROWS).cast(pa.binary()).to_pylist() for at in range(0, len(batch), ROWS))
-            yield pa.array((f for part in parts for f in fingerprints([t or b"" for t in part])), pa.string())
+    def made(texts: pa.Array) -> pa.Array:
+        # A few rows at a time: only their texts are copied out of the batch.
+        parts = (texts.slice(at, ROWS).cast(pa.binary()).to_pylist() for at in range(0, len(texts), ROWS))
+        return pa.array((f for part in parts for f in fingerprints([t or b"" for t in part])), pa.string())
 
     return made(text)
 
@@ -113,9 +113,7 @@ def contained(one: str, other: str) -> float:
 def containment(one: Column, other: Column) -> Column:
     """``contained`` for each row's two fingerprints. Two empty texts contain each other."""
     @F.arrow_udf("double")
-    def share(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for a, b in batches:
-            yield pa.array([contained(x or "", y or "") for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)],
-                           pa.float64())
+    def share(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array((contained(x.as_py() or "", y.as_py() or "") for x, y in zip(a, b, strict=True)), pa.float64())
 
     return share(one, other)
