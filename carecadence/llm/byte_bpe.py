@@ -25,8 +25,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Rank bits per word of the lower bitmap.
 WORD = 256
-#: A worker forgets the pieces it remembers beyond this number: about 20 MB for words, as much for pre-tokens.
-REMEMBERED = 100_000
+#: A worker forgets the pieces it remembers beyond this number: about 30 MB for words, as much for pre-tokens.
+REMEMBERED = 150_000
 #: Rows returned at once, so a worker holds few results beside its input.
 ROWS = 500
 
@@ -116,6 +116,7 @@ def remembering(encode_piece: Callable[[str], bytes], most: int = REMEMBERED) ->
     can be cut there, and the same words between spaces come up again and again.
     """
     known: dict[str, bytes] = {}
+    get = known.get
 
     def encode(text: str) -> bytes:
         first, *rest = text.split(" ")
@@ -123,14 +124,14 @@ def remembering(encode_piece: Callable[[str], bytes], most: int = REMEMBERED) ->
             return encode_piece(first) + b"".join([known[p] for p in rest])
         except KeyError:
             pass
-        if any(not p or p[0].isspace() for p in rest):
-            return encode_piece(text)
         if len(known) > most:
             known.clear()
         out = [encode_piece(first)]
         for p in rest:
-            ids = known.get(p)
+            ids = get(p)
             if ids is None:
+                if not p or p[0].isspace():  # never remembered, so this is seen each time
+                    return encode_piece(text)
                 ids = encode_piece(" " + p)
                 if len(p) < 100:
                     known[p] = ids
