@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecadence.functions.dates import parse_day
+from carecadence.operators.readings import on_each_run, readings_by_span
 from carecadence.settings import RunSettings
 
 BEST_COLUMNS = ["source", "patient_id", "identifier", "name", "telecom", "district", "city",
@@ -49,22 +50,35 @@ def best_reading_order() -> list[Column]:
     ]
 
 
-def best_reading(readings: DataFrame, s: RunSettings) -> DataFrame:
-    """Each mother's single best reading, kept only when its stage is valid.
+def first_of_each(readings: DataFrame, *keys: str) -> DataFrame:
+    """The best reading per value of ``keys``.
 
-    Mothers are grouped by identifier text (all NULL identifiers form one
-    group). Ranking happens before the stage test, so one reading of 41 weeks
-    or more removes the mother even when her other readings are valid. The
-    rank filter ``== 1`` lets Spark cut each group to one row on the map side
-    before the shuffle, so a placeholder identifier held by many mothers
-    sends at most one row per map task.
+    The rank filter ``== 1`` lets Spark cut each group to one row before the
+    shuffle, so a placeholder identifier held by many mothers sends at most
+    one row per map task.
     """
-    keys = ["as_of", "identifier"] if "as_of" in readings.columns else ["identifier"]
-    w = Window.partitionBy(*keys).orderBy(*best_reading_order())
-    top = (readings.withColumn("_rank", F.row_number().over(w))
-                   .where(F.col("_rank") == 1).drop("_rank"))
-    extra = ["as_of"] if "as_of" in readings.columns else []
-    return with_stage(top, s).where(F.col("trimester") > 0).select(*extra, *BEST_COLUMNS)
+    w = Window.partitionBy(*keys).orderBy(*best_reading_order(), F.col("identifier").asc_nulls_last())
+    return readings.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def best_reading(parsed: DataFrame, s: RunSettings, start=None, end=None, step: int = 1,
+                 seen: bool = False, owner: str = "identifier") -> DataFrame:
+    """Each mother's single best reading on every run date, kept only when its stage is valid.
+
+    Mothers are told apart by ``owner`` (all NULLs form one group). Ranking
+    happens before the stage test, so one reading of 41 weeks or more removes
+    the mother even when her other readings are valid.
+
+    All readings of a mother age alike, so their order is the same on every
+    date. Of those that count over the same dates only the best can win, and
+    only these are repeated per date.
+    """
+    start, end = start or s.as_of, end or s.as_of
+    spans = readings_by_span(parsed, s, start, end, step, seen)
+    top = on_each_run(first_of_each(spans, owner, "first_run", "last_run"), start, step)
+    if end > start:
+        top = first_of_each(top, "as_of", owner)
+    return with_stage(top, s).where(F.col("trimester") > 0).select("as_of", *BEST_COLUMNS)
 
 
 def with_cadence(df: DataFrame, s: RunSettings) -> DataFrame:

@@ -66,23 +66,31 @@ def contacted_today(ledger: DataFrame, s: RunSettings) -> DataFrame:
     return contacted_by_day(ledger, s).drop("as_of")
 
 
-def _distinct_keys(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """Distinct (as_of, non-NULL key); a partial aggregate dedupes before the shuffle."""
-    return (df.where(F.col(column).isNotNull())
-              .select(F.col("as_of").alias("_day"), F.col(column).alias(alias)).distinct())
+def _keys(identifier: str, phone: str):
+    """Both keys by which a row can match, as (kind, value)."""
+    return F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value"))
+                               for kind, c in (("identifier", identifier), ("phone", phone))]))
 
 
-def exclude_matches(due: DataFrame, matches: DataFrame, id_col: str, phone_col: str) -> DataFrame:
-    """Drop rows whose identifier or telecom equals a key of ``matches`` on the same run date.
+def match_keys(matches: DataFrame, identifier: str, phone: str) -> DataFrame:
+    """(_day, _kind, _value) of every identifier and phone in ``matches``, read in one pass."""
+    return (matches.select(F.col("as_of").alias("_day"), _keys(identifier, phone).alias("_k"))
+                   .select("_day", F.col("_k.kind").alias("_kind"), F.col("_k.value").alias("_value"))
+                   .where(F.col("_value").isNotNull()))
 
-    The OR join is split into two anti joins on equality, so no nested-loop
-    join is planned. NULL never matches and ``''`` matches ``''``.
+
+def exclude_matches(due: DataFrame, keys: DataFrame, owner: str = "identifier") -> DataFrame:
+    """Drop rows whose ``owner`` or telecom is among ``keys`` of the same run date.
+
+    Each row looks up both of its keys in one equality join, and goes when either is found. NULL
+    never matches and ``''`` matches ``''``. Rows of ``due`` must differ, as one per mother does.
     """
-    ids = _distinct_keys(matches, id_col, "_key")
-    phones = _distinct_keys(matches, phone_col, "_key")
-    kept = due.join(ids, (due["as_of"] == ids["_day"]) & (due["identifier"] == ids["_key"]), "left_anti")
-    return kept.join(phones, (kept["as_of"] == phones["_day"]) & (kept["telecom"] == phones["_key"]),
-                     "left_anti")
+    known = keys.distinct().withColumn("_found", F.lit(True))
+    tries = due.withColumn("_own", _keys(owner, "telecom"))
+    found = tries.join(known, (F.col("as_of") == F.col("_day")) & (F.col("_own.kind") == F.col("_kind"))
+                       & (F.col("_own.value") == F.col("_value")), "left")
+    return (found.groupBy(*due.columns).agg(F.max("_found").alias("_found"))
+                 .where(F.col("_found").isNull()).drop("_found"))
 
 
 def match_multiplicity(due: DataFrame, matches: DataFrame, id_col: str, phone_col: str,

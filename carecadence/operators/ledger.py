@@ -36,16 +36,13 @@ def duplicate_inserts(ledger: DataFrame) -> DataFrame:
 
 def last_contact_per_mother(ledger: DataFrame) -> DataFrame:
     """Per (identifier, template): latest timestamp, its status (smallest text on a tie) and distinct rows."""
-    distinct_rows = ledger.select(*LEDGER_COLUMNS).distinct()
-    g = distinct_rows.groupBy("identifier", "template").agg(
-        F.max("timestamp").alias("last_contact"),
-        F.count(F.lit(1)).alias("contacts"))
-    last = (distinct_rows.join(g.select("identifier", "template", "last_contact"),
-                               ["identifier", "template"], "inner")
-            .where(F.col("timestamp") == F.col("last_contact"))
-            .groupBy("identifier", "template").agg(F.min("status").alias("last_status")))
-    return (g.join(last, ["identifier", "template"], "left")
-             .select("identifier", "template", "last_contact", "last_status", "contacts"))
+    times = (ledger.select(*LEDGER_COLUMNS).distinct()
+                   .groupBy("identifier", "template", "timestamp")
+                   .agg(F.min("status").alias("status"), F.count(F.lit(1)).alias("n")))
+    return (times.groupBy("identifier", "template")
+                 .agg(F.max(F.struct("timestamp", "status")).alias("last"), F.sum("n").alias("contacts"))
+                 .select("identifier", "template", F.col("last.timestamp").alias("last_contact"),
+                         F.col("last.status").alias("last_status"), "contacts"))
 
 
 def template_send_summary(templates: DataFrame, ledger: DataFrame) -> DataFrame:

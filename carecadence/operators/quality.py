@@ -148,12 +148,11 @@ def name_variants(obs: DataFrame) -> DataFrame:
 def visit_history(obs: DataFrame) -> DataFrame:
     """Per patient: visit days, first and last visit, and the longest gap between visits.
 
-    One shuffle by patient serves the de-duplication, the gap window and the
-    aggregation.
+    Repeated visits of a day are merged before anything is sent to a patient's task.
     """
     visits = (obs.select("patient_id", parse_day(F.col("visit_date")).alias("visit"))
                  .where(F.col("patient_id").isNotNull() & F.col("visit").isNotNull())
-                 .repartition("patient_id").distinct())
+                 .distinct())
     w = Window.partitionBy("patient_id").orderBy("visit")
     gaps = visits.withColumn("gap", F.datediff("visit", F.lag("visit").over(w)))
     return (gaps.groupBy("patient_id")

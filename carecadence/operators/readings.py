@@ -100,46 +100,52 @@ def day_span(first: Column, start, end) -> Column:
     return F.when(last >= F.lit(start), F.sequence(F.lit(start), last)).otherwise(F.array().cast("array<date>"))
 
 
-def raw_readings(obs: DataFrame, s: RunSettings, start=None, end=None) -> DataFrame:
-    """One row per observation row, reading and run date before the name/telecom fan-out.
+def parsed_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
+    """One row per reading of a current record: its dates, and ``weeks`` where weeks were reported.
 
-    A row counts on run date T when its visit falls after ``T - visit_weeks``.
     The ``active`` test is the loosest of the branch tests and reaches the
     Parquet scan as a pushed filter.
     """
-    start = start or s.as_of
-    end = end or s.as_of
-    visit = parse_day(F.col("visit_date"))
-    # visit > T - 7w  <=>  T <= visit + 7w - 1
-    valid_until = F.date_add(visit, 7 * s.visit_weeks - 1)
-    rows = (obs.where(F.col("active").isNull() | (F.col("active") == F.lit("true")))
-               .where(visit > F.lit(start - timedelta(days=7 * s.visit_weeks))))
+    rows = obs.where(F.col("active").isNull() | (F.col("active") == F.lit("true")))
     readings = F.concat(_component_readings(s), _top_level_reading(s))
-    return (rows.select("source", "patient_id", "identifier", "names", "telecoms",
-                        "district", "city", "visit_date",
-                        day_span(valid_until, start, end).alias("_days"),
-                        F.explode(readings).alias("r"))
-                .select("*", "r.*").drop("r")
-                .withColumn("as_of", F.explode("_days")).drop("_days"))
-
-
-def readings_by_day(obs: DataFrame, s: RunSettings, start=None, end=None) -> DataFrame:
-    """Readings usable on each run date from ``start`` to ``end``, with the date as ``as_of``."""
-    t = F.col("as_of")
-    r = raw_readings(obs, s, start, end)
     is_lmp = F.col("branch").endswith("_lmp")
-    lmp = parse_day(F.col("lmp_text"))
-    visit = parse_day(F.col("visit_date"))
-    r = r.where(~is_lmp | (lmp > F.date_sub(t, 7 * s.lookback_weeks)))
-    r = r.select(
-        "as_of", "source", "patient_id", "identifier", "names", "telecoms", "district", "city",
-        F.when(is_lmp, F.col("lmp_text")).otherwise(F.lit("")).alias("last_mens_date"),
-        F.col("visit_date").alias("last_visit_date"),
-        F.when(is_lmp, weeks_between(t, lmp))
-         .otherwise(F.col("weeks") + weeks_between(t, visit)).alias("gestational_age"),
-        "branch",
-    )
-    return fan_out(r).select("as_of", *READING_COLUMNS)
+    return (rows.select("source", "patient_id", "identifier", "names", "telecoms", "district", "city",
+                        "visit_date", parse_day("visit_date").alias("visit_day"), F.explode(readings).alias("r"))
+                .select("*", "r.*")
+                .withColumn("lmp", parse_day("lmp_text"))
+                .withColumn("last_mens_date", F.when(is_lmp, F.col("lmp_text")).otherwise(F.lit("")))
+                .drop("r", "lmp_text"))
+
+
+def readings_by_span(parsed: DataFrame, s: RunSettings, start=None, end=None, step: int = 1,
+                     seen: bool = False) -> DataFrame:
+    """Readings with the runs they count in, from ``first_run`` to ``last_run``.
+
+    Run 0 is on ``start`` and one follows every ``step`` days until ``end``. A reading counts on
+    T when its visit falls after ``T - visit_weeks`` and an LMP after ``T - lookback_weeks``; with
+    ``seen``, also only once the visit has taken place. ``gestational_age`` is as of ``start``.
+    """
+    start, end = start or s.as_of, end or s.as_of
+    is_lmp = F.col("branch").endswith("_lmp")
+    day, visit, lmp = F.lit(start), F.col("visit_day"), F.col("lmp")
+    until = F.date_add(visit, 7 * s.visit_weeks - 1)
+    until = F.when(is_lmp, F.least(until, F.date_add(lmp, 7 * s.lookback_weeks - 1))).otherwise(until)
+    first = F.ceil(F.greatest(F.datediff(visit, day), F.lit(0)) / step).cast("int") if seen else F.lit(0)
+    last = F.floor(F.datediff(F.least(until, F.lit(end)), day) / step).cast("int")
+    r = (parsed.where((visit > F.lit(start - timedelta(days=7 * s.visit_weeks))) & (~is_lmp | lmp.isNotNull()))
+               .withColumn("first_run", first).withColumn("last_run", last)
+               .where(F.col("last_run") >= F.col("first_run")))
+    age = F.when(is_lmp, weeks_between(day, lmp)).otherwise(F.col("weeks") + weeks_between(day, visit))
+    return fan_out(r.withColumn("last_visit_date", F.col("visit_date")).withColumn("gestational_age", age)).select(
+        *READING_COLUMNS, "first_run", "last_run")
+
+
+def on_each_run(spans: DataFrame, start, step: int = 1) -> DataFrame:
+    """Repeat each reading for the runs it counts in, aged to the run's date ``as_of``."""
+    runs = spans.withColumn("_run", F.explode(F.sequence("first_run", "last_run")))
+    dated = runs.withColumn("as_of", F.date_add(F.lit(start), F.col("_run") * step))
+    return (dated.withColumn("gestational_age", F.col("gestational_age") + weeks_between("as_of", F.lit(start)))
+                 .drop("_run", "first_run", "last_run"))
 
 
 def observation_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
@@ -151,7 +157,7 @@ def observation_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
     Malformed values make a NULL GA (LMP readings that do not parse are
     dropped), never an error.
     """
-    return readings_by_day(obs, s).drop("as_of")
+    return readings_by_span(parsed_readings(obs, s), s).select(*READING_COLUMNS)
 
 
 def strict_problems(obs: DataFrame, s: RunSettings) -> DataFrame:

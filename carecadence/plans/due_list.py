@@ -17,26 +17,29 @@ class MalformedInputError(ValueError):
 
 def best_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
     """Each mother's best valid reading on T."""
-    return cadence.best_reading(readings.readings_by_day(obs, s), s).drop("as_of")
+    return cadence.best_reading(readings.parsed_readings(obs, s), s).drop("as_of")
 
 
-def due_by_day(obs: DataFrame, conditions: DataFrame, ledger: DataFrame, s: RunSettings,
-               start=None, end=None, skip_contacted: bool = False) -> DataFrame:
+def due_from_readings(parsed: DataFrame, conditions: DataFrame, ledger: DataFrame, s: RunSettings,
+                      start=None, end=None, skip_contacted: bool = False, owner: str = "identifier") -> DataFrame:
     """The due list of every run date from ``start`` to ``end`` (default: T alone), tagged ``as_of``.
 
-    One lazy plan whatever the number of days: a single observation scan in
-    which each reading row fans out over the days it counts on, one ranking
-    shuffle keyed by (day, identifier), and equi anti joins keyed by (day,
-    identifier) and (day, telecom) whose right sides are deduplicated keys.
+    One lazy plan whatever the number of days, with a single scan of each table. ``parsed`` comes
+    from the export or from the table of loaded readings.
     """
-    r = readings.readings_by_day(obs, s, start, end)
-    due = cadence.due_by_rule(cadence.best_reading(r, s), s)
+    due = cadence.due_by_rule(cadence.best_reading(parsed, s, start, end, owner=owner), s)
     closing = exclusions.closing_matches_by_day(conditions, s, start, end)
-    due = exclusions.exclude_matches(due, closing, "identifier", "telecom")
+    keys = exclusions.match_keys(closing, "identifier", "telecom")
     if not skip_contacted:
         contacted = exclusions.contacted_by_day(ledger, s, start, end)
-        due = exclusions.exclude_matches(due, contacted, "identifier", "mobile_no")
-    return due.select("as_of", *DUE_COLUMNS)
+        keys = keys.unionByName(exclusions.match_keys(contacted, "identifier", "mobile_no"))
+    return exclusions.exclude_matches(due, keys, owner).select("as_of", *DUE_COLUMNS)
+
+
+def due_by_day(obs: DataFrame, conditions: DataFrame, ledger: DataFrame, s: RunSettings,
+               start=None, end=None, skip_contacted: bool = False) -> DataFrame:
+    """``due_from_readings`` over the observation export."""
+    return due_from_readings(readings.parsed_readings(obs, s), conditions, ledger, s, start, end, skip_contacted)
 
 
 def due_list(obs: DataFrame, conditions: DataFrame, ledger: DataFrame, s: RunSettings,
@@ -52,8 +55,7 @@ def due_list_literal(obs: DataFrame, conditions: DataFrame, ledger: DataFrame,
     A row matched only through records lacking an identifier is kept, once
     per such record and exclusion table.
     """
-    r = readings.readings_by_day(obs, s)
-    due = cadence.due_by_rule(cadence.best_reading(r, s), s)
+    due = cadence.due_by_rule(cadence.best_reading(readings.parsed_readings(obs, s), s), s)
     closing = exclusions.closing_matches_by_day(conditions, s)
     contacted = exclusions.contacted_by_day(ledger, s)
     due = exclusions.match_multiplicity(due, closing, "identifier", "telecom", "_b")
@@ -112,7 +114,7 @@ def exclusion_audit(obs: DataFrame, conditions: DataFrame, ledger: DataFrame,
     Flags are computed with left joins to deduplicated keys and counted in
     one aggregation; every step appears, with 0 when nothing matched.
     """
-    best = cadence.best_reading(readings.readings_by_day(obs, s), s)
+    best = cadence.best_reading(readings.parsed_readings(obs, s), s)
     flagged = cadence.with_cadence(best, s).withColumn("_due", cadence.due_rule(s))
     closing = exclusions.closing_condition_matches(conditions, s)
     contacted = exclusions.contacted_today(ledger, s)
