@@ -51,7 +51,11 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def local_time(ts, zone: str) -> Column:
+    """Wall-clock time of an instant in a named zone such as ``Asia/Jakarta``."""
+    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
+
+
 def local_date(ts, zone: str) -> Column:
-    """Calendar date of an instant in a named zone such as ``Asia/Jakarta``."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
-    return wall.cast("date")
+    """Calendar date of an instant in a named zone."""
+    return local_time(ts, zone).cast("date")

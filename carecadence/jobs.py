@@ -14,6 +14,7 @@ from carecadence.operators import (
     approx,
     cadence,
     exclusions,
+    followup,
     gateway,
     identity,
     ledger,
@@ -23,11 +24,13 @@ from carecadence.operators import (
     quality,
     readings,
 )
-from carecadence.plans import daily_run
+from carecadence.plans import daily_run, recovery
 from carecadence.plans import due_list as due
+from carecadence.plans import observation_load as loads
 from carecadence.settings import RunSettings, resolve
 from carecadence.sources.tables import Tables
-from carecadence.storage import checkpoint_root
+from carecadence.sources import sinks
+from carecadence.storage import checkpoint_root, content_mark, state_dir
 from carecadence.streaming import jobs as stream_jobs
 
 
@@ -124,6 +127,24 @@ def exclusion_audit(spark: SparkSession, tables_dir: str,
     return due.exclusion_audit(*_inputs(spark, tables_dir), s)
 
 
+def lost_to_follow_up(spark: SparkSession, tables_dir: str,
+                      settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    t = Tables(spark, tables_dir)
+    return followup.lost_to_follow_up(t.observations(), t.conditions(), s)
+
+
+def stage_transitions(spark: SparkSession, tables_dir: str,
+                      settings: RunSettings | None = None) -> DataFrame:
+    return followup.stage_transitions(Tables(spark, tables_dir).observations(), resolve(spark, settings))
+
+
+def masked_due_mothers(spark: SparkSession, tables_dir: str,
+                       settings: RunSettings | None = None) -> DataFrame:
+    s = resolve(spark, settings)
+    return followup.masked_due_mothers(*_inputs(spark, tables_dir), s)
+
+
 # ------------------------------------------------------------------ district views
 def stage_distribution_by_district(spark: SparkSession, tables_dir: str,
                                    settings: RunSettings | None = None) -> DataFrame:
@@ -392,6 +413,25 @@ def ledger_compaction(spark: SparkSession, tables_dir: str,
     return daily_run.compacted_ledger(spark, tables_dir)
 
 
+def ledger_recovery(spark: SparkSession, tables_dir: str,
+                    settings: RunSettings | None = None) -> DataFrame:
+    """Restores unlogged sends in a copy of the exported ledger, to look over before the live one.
+
+    ``recovery.recover_ledger`` does the same to the ledger of the daily run.
+    """
+    t = Tables(spark, tables_dir)
+    path = state_dir(spark, tables_dir, "recovery", content_mark(spark, t.path("sent_status")))
+    sinks.append_ledger(t.ledger(), path, daily_run.IMPORT_BATCH)
+    return recovery.recover_ledger(spark, t.attempts(), t.observations(), path, resolve(spark, settings))
+
+
+def observation_load(spark: SparkSession, tables_dir: str,
+                     settings: RunSettings | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return loads.load_observations(spark, t.observations(), state_dir(spark, tables_dir, "observations"),
+                                   content_mark(spark, t.path("observations")), resolve(spark, settings))
+
+
 def outbox_dispatch(spark: SparkSession, tables_dir: str,
                     settings: RunSettings | None = None) -> DataFrame:
     return daily_run.outbox_dispatch(spark, tables_dir, resolve(spark, settings))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,11 +46,11 @@ def quality_report(obs: DataFrame, s: RunSettings) -> DataFrame:
     return counts.selectExpr(stack)
 
 
-def reading_values(obs: DataFrame, s: RunSettings) -> DataFrame:
+def reading_values(obs: DataFrame, s: RunSettings, keep: Sequence[str] = ()) -> DataFrame:
     """Every LMP or weeks reading regardless of date or ``active``, with its value checked.
 
-    Returns observation_id, last_updated, branch, raw_value (JSON text, NULL
-    when missing) and ``ok``.
+    Returns observation_id, last_updated, the columns in ``keep``, branch,
+    raw_value (JSON text, NULL when missing), its plain ``text`` and ``ok``.
     """
     codes = list(s.lmp_codes) + list(s.age_codes)
 
@@ -64,6 +66,7 @@ def reading_values(obs: DataFrame, s: RunSettings) -> DataFrame:
         return F.struct(
             F.when(is_lmp, F.lit("component_lmp")).otherwise(F.lit("component_age")).alias("branch"),
             F.when(is_lmp, json_text(c, path_lmp)).otherwise(json_text(c, path_age)).alias("raw_value"),
+            F.when(is_lmp, json_scalar(c, path_lmp)).otherwise(json_scalar(c, path_age)).alias("text"),
             F.coalesce(ok, F.lit(False)).alias("ok"))
 
     is_lmp = F.col("code").isin(list(s.lmp_codes))
@@ -73,13 +76,15 @@ def reading_values(obs: DataFrame, s: RunSettings) -> DataFrame:
         F.when(is_lmp, F.lit("observation_lmp")).otherwise(F.lit("observation_age")).alias("branch"),
         F.when(is_lmp, json_text(F.col("value_x"), "$"))
          .otherwise(json_text(F.col("value_x"), "$.value")).alias("raw_value"),
+        F.when(is_lmp, json_scalar(F.col("value_x"), "$"))
+         .otherwise(json_scalar(F.col("value_x"), "$.value")).alias("text"),
         F.coalesce(top_ok, F.lit(False)).alias("ok"))
     top_wanted = F.coalesce((F.col("code_system") == F.lit(s.code_system)) & F.col("code").isin(codes),
                             F.lit(False))
     readings = F.concat(F.transform(F.filter(F.coalesce(F.col("components"), F.array()), wanted), comp),
                         F.when(top_wanted, F.array(top)).otherwise(F.array()))
-    return (obs.select("observation_id", "last_updated", F.explode(readings).alias("r"))
-               .select("observation_id", "last_updated", "r.branch", "r.raw_value", "r.ok"))
+    return (obs.select("observation_id", "last_updated", *keep, F.explode(readings).alias("r"))
+               .select("observation_id", "last_updated", *keep, "r.*"))
 
 
 def malformed_readings(obs: DataFrame, s: RunSettings) -> DataFrame:

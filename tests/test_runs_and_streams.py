@@ -100,11 +100,14 @@ def test_approx_counts_exact_on_small_groups(spark, sf_tiny):
 
 
 def test_due_list_plan_has_one_observation_scan_and_no_nested_loop(spark, sf_small):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10000)
     df = jobs.anc_due_list(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("observations.parquet") == 1
+    for table in ("observations", "conditions", "sent_status"):
+        assert plan.count(f"{table}.parquet") == 1
+    assert "GreaterThanOrEqual(last_updated," in plan and "GreaterThanOrEqual(timestamp," in plan
     assert "WindowGroupLimit" in plan
 
 
