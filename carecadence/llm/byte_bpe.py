@@ -177,6 +177,11 @@ def _mark(ranks: dict[bytes, int]) -> str:
     return hashlib.sha256(repr(sorted(ranks.items(), key=lambda x: x[1])).encode()).hexdigest()
 
 
+def unpacked(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode(text: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
     """Token ids of each text as binary, four little-endian bytes per id; null texts have none.
 
@@ -203,7 +208,27 @@ def decode(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
         tokens = once(f"decode {mark}", lambda: {i: token for token, i in shared.value.items()})
         for packed in batches:
             for at in range(0, len(packed), ROWS):
-                yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(p.as_py() or b"", "<u4").tolist()))
-                                for p in packed.slice(at, ROWS)], pa.binary())
+                yield pa.array([unpacked(p.as_py() or b"", tokens) for p in packed.slice(at, ROWS)], pa.binary())
 
     return text(ids)
+
+
+def round_trip(text: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
+    """``encode`` and ``decode`` of each text at once, as a struct of ``ids`` and ``decoded``.
+
+    One worker does both, so it holds the vocabulary once and the ids aren't sent to a second one.
+    """
+    shared, mark = spark.sparkContext.broadcast(ranks), _mark(ranks)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        run = once(f"encode {mark}", lambda: text_encoder(shared.value))
+        tokens = once(f"decode {mark}", lambda: {i: token for token, i in shared.value.items()})
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                ids = [run(t.as_py() or "") for t in texts.slice(at, ROWS)]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array([unpacked(i, tokens) for i in ids], pa.binary())],
+                    names=["ids", "decoded"])
+
+    return both(text)

@@ -83,8 +83,7 @@ def pseudonymise(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Number and digest of each text's token ids, and the digest of what they decode to."""
     ranks = byte_bpe.read_ranks(spark, f"{tokenizer_dir()}/byte_bpe_multi_50k.tiktoken")
-    ids = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks, spark).alias("ids"))
-    both = ids.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks, spark).alias("decoded"))
+    both = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks, spark).alias("both")).select("doc_id", "both.*")
     return both.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
