@@ -364,7 +364,7 @@ def shared_phone_numbers(spark: SparkSession, tables_dir: str,
 
 def patient_latest_contact(spark: SparkSession, tables_dir: str,
                            settings: RunSettings | None = None) -> DataFrame:
-    return quality.latest_contacts(Tables(spark, tables_dir).observations())
+    return daily_run.merged_contacts(spark, tables_dir)
 
 
 def mother_identity_clusters(spark: SparkSession, tables_dir: str,

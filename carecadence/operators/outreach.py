@@ -83,11 +83,14 @@ def gateway_answers(attempts: DataFrame, s: RunSettings) -> DataFrame:
                     F.max(F.when(F.col("attempt_no") == 2, F.col("status_code"))).alias("answer2")))
 
 
-def resolve_sends(due: DataFrame, answers: DataFrame, s: RunSettings) -> DataFrame:
-    """Due rows with their numbers, whether a second call was due, and the final answer."""
+def resolve_sends(due: DataFrame, answers: DataFrame, s: RunSettings, key: str = "patient_id") -> DataFrame:
+    """Due rows with their numbers, whether a second call was due, and the final answer.
+
+    ``key`` names the column by which answers belong to due rows.
+    """
     c = with_contacts(due, s)
-    a = answers.withColumnRenamed("patient_id", "_answer_patient")
-    j = c.join(a, c["patient_id"] == a["_answer_patient"], "left").drop("_answer_patient")
+    a = answers.withColumnRenamed(key, "_answer_key")
+    j = c.join(a, c[key] == a["_answer_key"], "left").drop("_answer_key")
     has_number = F.col("mobile") != F.lit("")
     retry = has_number & F.coalesce(F.col("answer1") == 500, F.lit(False)) & F.col("mobile2").isNotNull()
     return (j.withColumn("has_number", has_number)

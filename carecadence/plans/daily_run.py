@@ -111,38 +111,54 @@ def answers_from_table(attempts: DataFrame, s: RunSettings) -> DataFrame:
     return outreach.gateway_answers(attempts, s)
 
 
-def run_outcomes(spark: SparkSession, tables: Tables, paths: RunPaths, s: RunSettings,
-                 answers: DataFrame | None = None) -> DataFrame:
-    """Due rows resolved against the gateway's answers, stored once per run."""
+def answers_of_attempts(attempts: DataFrame) -> DataFrame:
+    """Answers to the first and second call of each message."""
+    def answer(number: int):
+        return F.max(F.when(F.col("attempt_no") == number, F.col("status_code"))).alias(f"answer{number}")
+
+    return attempts.groupBy("message_key").agg(answer(1), answer(2))
+
+
+def run_outcomes(spark: SparkSession, tables: Tables, paths: RunPaths, s: RunSettings, sender=None) -> DataFrame:
+    """Due rows resolved against the gateway's answers, stored once per run.
+
+    With a ``sender`` the outbox is sent and its attempts are the answers; without one they
+    come from the table of calls. A run that has sent keeps to its own attempts.
+    """
     due_rows = stored_due_list(spark, tables, paths, s)
-    stored_outbox(spark, due_rows, paths, s)
-    if answers is None:
-        answers = answers_from_table(tables.attempts(), s)
-    stored_answers = _stored(spark, paths.run + "/answers", lambda: answers)
+    outbox = stored_outbox(spark, due_rows, paths, s)
+    sent = paths.run + "/sent"
+    if sender or exists(spark, sent + "/_SUCCESS"):
+        answers = answers_of_attempts(dispatch(outbox, sender, sent))
+        return outreach.resolve_sends(due_rows.withColumn("message_key", message_key(s, 1)), answers, s, "message_key")
+    stored_answers = _stored(spark, paths.run + "/answers", lambda: answers_from_table(tables.attempts(), s))
     return outreach.resolve_sends(due_rows, stored_answers, s)
 
 
-def run_ledger(spark: SparkSession, tables_dir: str, s: RunSettings) -> DataFrame:
+def run_ledger(spark: SparkSession, tables_dir: str, s: RunSettings, sender=None) -> DataFrame:
     """Append the run's ledger rows; returns the rows this run owns in the ledger."""
     tables = Tables(spark, tables_dir)
     paths = RunPaths.for_tables(spark, tables_dir, s)
-    resolved = run_outcomes(spark, tables, paths, s)
+    resolved = run_outcomes(spark, tables, paths, s, sender)
     sinks.append_ledger(outreach.ledger_rows(resolved, s), paths.ledger, s.run_key)
     return sinks.read_ledger(spark, paths.ledger).where(F.col("batch") == F.lit(s.run_key))
 
 
-def run_report(spark: SparkSession, tables_dir: str, s: RunSettings) -> None:
+def run_report(spark: SparkSession, tables_dir: str, s: RunSettings, sender=None) -> None:
     tables = Tables(spark, tables_dir)
     paths = RunPaths.for_tables(spark, tables_dir, s)
     ensure_report(spark, tables, paths)
-    resolved = run_outcomes(spark, tables, paths, s)
+    resolved = run_outcomes(spark, tables, paths, s, sender)
     sinks.append_report(outreach.report_rows(resolved, s), paths.report, s.run_key)
 
 
-def daily_run(spark: SparkSession, tables_dir: str, s: RunSettings) -> DataFrame:
-    """Run the whole day: due list, outbox, sends, ledger and report; returns the ledger rows written."""
-    written = run_ledger(spark, tables_dir, s)
-    run_report(spark, tables_dir, s)
+def daily_run(spark: SparkSession, tables_dir: str, s: RunSettings, sender=None) -> DataFrame:
+    """Run the whole day: due list, outbox, sends, ledger and report; returns the ledger rows written.
+
+    ``sender`` delivers the messages, see ``dispatch``.
+    """
+    written = run_ledger(spark, tables_dir, s, sender)
+    run_report(spark, tables_dir, s, sender)
     return written.select(*LEDGER_COLUMNS, "send_date")
 
 
@@ -160,8 +176,15 @@ def report_after_append(spark: SparkSession, tables_dir: str, s: RunSettings) ->
 
 def compacted_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = state_dir(spark, tables_dir, "ledger_compacted")
-    sinks.compact_ledger(Tables(spark, tables_dir).ledger(), path)
-    return sinks.read_compacted_ledger(spark, path)
+    tables = Tables(spark, tables_dir)
+    return sinks.compact_ledger(tables.ledger(), path, content_mark(spark, tables.path("sent_status")))
+
+
+def merged_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the observations into the contact table and return it; the same export merges once."""
+    tables = Tables(spark, tables_dir)
+    return sinks.merge_contact_table(tables.observations(), state_dir(spark, tables_dir, "contacts"),
+                                     content_mark(spark, tables.path("observations")))
 
 
 # ----------------------------------------------------------------------- dispatch
