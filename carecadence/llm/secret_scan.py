@@ -1,9 +1,10 @@
 """Secret scanning with corpus-wide ownership frequency.
 
 A value that looks like a credential and turns up under many owners is an
-example copied around; one that stays with a single owner may be live. The scan
+example copied around; one that stays with one or two may be live. The scan
 finds candidates with regular expressions, counts the owners and repositories of
-each candidate's hash over the whole corpus, and tells the two apart.
+each candidate's hash over the whole corpus, and tells the two apart. A document
+that others repost, edited or not, speaks for one owner only.
 
 Only built-in expressions run, so texts never leave the JVM.
 """
@@ -12,10 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecadence.llm.common import col, shared_folder, whole_row
+from carecadence.llm.common import col, shared_folder, whole_row, words
+from carecadence.operators.components import connected_components
 
 #: Spark's JVM and other engines agree on this: only ASCII letters change case here.
 _KEYWORDS = r"(?i:password|passwd|secret|token|api_?key)"
@@ -40,6 +42,8 @@ KINDS = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[SECRET]"
+#: Texts that share four fifths of their word triples meet in one of the bands 98 times in 100, a tenth once in 1,000.
+BANDS, BAND_ROWS, SAMPLE = 8, 4, 128
 
 
 def with_candidates(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -78,17 +82,42 @@ def looks_random(value: Column) -> Column:
     return value.rlike("[0-9]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
 
 
+def copy_marks(text: Column) -> Column:
+    """One hash per band of a text's MinHash sketch; near copies have at least one in common.
+
+    The sketch is taken from the smallest hashes of the text's word triples, so its cost
+    per text is bounded.
+    """
+    each = words(F.lower(text))
+    pairs = F.zip_with(each, F.slice(each, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
+    triples = F.zip_with(pairs, F.slice(each, 3, 1 << 30), lambda a, b: F.xxhash64(a, b))
+    sample = F.slice(F.sort_array(F.array_distinct(triples)), 1, SAMPLE)
+
+    def least(hashes: Column, b: Column, row: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, b, F.lit(row))))
+
+    def band(hashes: Column, b: Column) -> Column:
+        return F.xxhash64(b, *[least(hashes, b, row) for row in range(BAND_ROWS)])
+
+    # Inside a lambda the sample is worked out once, not once per band.
+    return F.transform(F.array(sample), lambda hashes: F.transform(
+        F.sequence(F.lit(1), F.lit(BANDS)), lambda b: band(hashes, b)))[0]
+
+
 def scan(docs: DataFrame, text: str, repository: Column, owner: Column) -> DataFrame:
     """Candidates of every row with their hashes, written once for the steps that follow.
 
     One row per input row: the row without its text as ``document``, ``text_key`` (a hash
-    of the text), ``repository``, ``owner`` and ``spans``. Secret values are not stored.
+    of the text), ``repository``, ``owner``, ``spans`` and, for texts with candidates,
+    ``marks`` to find near copies by. Secret values are not stored.
     """
     spark = docs.sparkSession
     rest = docs.select(*[col(c) for c in docs.columns if c != text])
     found = docs.select(whole_row(rest), F.xxhash64(col(text)).alias("text_key"), repository.alias("repository"),
                         owner.alias("owner"), col(text).alias("text"))
-    found = with_candidates(found, "text", "spans").drop("text").withColumn("spans", F.transform("spans", lambda s: F.struct(
+    found = with_candidates(found, "text", "spans")
+    found = found.withColumn("marks", F.when(F.size("spans") > 0, copy_marks(F.col("text")))).drop("text")
+    found = found.withColumn("spans", F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
         F.xxhash64(s["value"]).alias("value_hash"), looks_random(s["value"]).alias("random"))))
     path = shared_folder(spark, "secret-candidates")
@@ -96,37 +125,62 @@ def scan(docs: DataFrame, text: str, repository: Column, owner: Column) -> DataF
     return spark.read.schema(found.schema).parquet(path)
 
 
+def _originals(found: DataFrame) -> DataFrame:
+    """Per text with near copies: its ``text_key`` and the ``original`` that they all share."""
+    marks = found.where(F.size("spans") > 0).select("text_key", F.explode("marks").alias("mark")).distinct()
+    return connected_components(marks, "text_key", "mark").select(
+        F.col("node").alias("text_key"), F.col("component").alias("original"))
+
+
+def _independent(held: DataFrame, holder: str, name: str) -> DataFrame:
+    """Per candidate hash, the number of holders that don't just repost each other's documents.
+
+    A holder with a document of its own counts. A document of several holders adds one
+    only if none of them counts already.
+    """
+    sets = (held.groupBy("value_hash", "original").agg(F.sort_array(F.collect_set(F.struct(holder))).alias("holders"))
+                .select("value_hash", "holders").distinct())
+    each = sets.select("value_hash", "holders", F.explode("holders").alias("holder"))
+    counted = F.max(F.size("holders") == 1).over(Window.partitionBy("value_hash", "holder"))
+    documents = (each.withColumn("counted", counted).groupBy("value_hash", "holders")
+                     .agg(F.max("counted").alias("counted"), F.min("holder").alias("first")))
+    new = F.when((F.size("holders") == 1) | ~F.col("counted"), F.col("first"))
+    return documents.groupBy("value_hash").agg(F.count_distinct(new).alias(name))
+
+
 def ownership(found: DataFrame) -> DataFrame:
-    """Per candidate hash: distinct repositories and owners, and whether it looks random.
+    """Per candidate hash: independent repositories and owners, and whether it looks random.
 
     Nulls count as one more repository or owner. Repeats collapse before the shuffle, so
-    a credential in a third of all rows sends one row per owner and task.
+    a credential in a third of all rows sends one row per text, owner and task.
     """
     each = (found.where(F.size("spans") > 0)
-                 .select("repository", "owner", F.explode("spans").alias("s"))
-                 .select("repository", "owner", F.col("s.value_hash").alias("value_hash"),
+                 .select("text_key", "repository", "owner", F.explode("spans").alias("s"))
+                 .select("text_key", "repository", "owner", F.col("s.value_hash").alias("value_hash"),
                          F.col("s.random").alias("random")).distinct())
-    return each.groupBy("value_hash").agg(
-        F.count_distinct(F.struct("repository")).alias("n_repositories"),
-        F.count_distinct(F.struct("owner")).alias("n_owners"), F.first("random").alias("random"))
+    held = (each.join(_originals(found), "text_key", "left")
+                .withColumn("original", F.coalesce("original", "text_key")))
+    return (each.groupBy("value_hash").agg(F.max("random").alias("random"))
+                .join(_independent(held, "repository", "n_repositories"), "value_hash")
+                .join(_independent(held, "owner", "n_owners"), "value_hash"))
 
 
-def live_values(found: DataFrame, most_owners: int = 1) -> DataFrame:
-    """Per text with owner-specific, random-looking candidates: the list of their hashes."""
+def live_values(found: DataFrame, most_owners: int = 2) -> DataFrame:
+    """Per text with random-looking candidates of at most ``most_owners`` owners: the list of their hashes."""
     live = ownership(found).where((F.col("n_owners") <= most_owners) & F.col("random")).select("value_hash")
     held = (found.where(F.size("spans") > 0)
                  .select("text_key", F.explode("spans.value_hash").alias("value_hash")).distinct())
     return held.join(live, "value_hash").groupBy("text_key").agg(F.collect_set("value_hash").alias("live"))
 
 
-def classify(docs: DataFrame, text: str, repository: Column, owner: Column, most_owners: int = 1) -> DataFrame:
+def classify(docs: DataFrame, text: str, repository: Column, owner: Column, most_owners: int = 2) -> DataFrame:
     """``scan`` with ``live``: the hashes of each row's candidates that may be live credentials."""
     found = scan(docs, text, repository, owner)
     return (found.join(live_values(found, most_owners), "text_key", "left")
                  .withColumn("live", F.coalesce("live", F.array().cast("array<bigint>"))))
 
 
-def mask_live(docs: DataFrame, text: str, repository: Column, owner: Column, most_owners: int = 1) -> DataFrame:
+def mask_live(docs: DataFrame, text: str, repository: Column, owner: Column, most_owners: int = 2) -> DataFrame:
     """``docs`` with every owner-specific credential in ``text`` replaced by a mask.
 
     All places that hold such a value are masked, named or not; widely copied examples
