@@ -181,6 +181,18 @@ def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     return asked.join(index, ["part", "key"]).where(near).select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, text: str, distance: int, shingle: int) -> DataFrame:
+    """``doc_id`` and other small columns of each row with ``fingerprint``, ``group`` and ``component_id``."""
+    checkpoint_root(docs.sparkSession)
+    found = with_fingerprint(docs, text, shingle).select("document.*", "fingerprint").checkpoint()
+    prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    groups = connected_components(near_pairs(prints, distance), "a", "b").checkpoint()
+    linked = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), "first_id")
+    smallest = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return found.join(linked.join(smallest, "group").select("fingerprint", "group", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           distance: int = 3, shingle: int = 3) -> DataFrame:
     """Each row's id, fingerprint and group: the smallest id it reaches over close fingerprints.
@@ -189,25 +201,34 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     searched once, however many rows share them. Null and empty texts have fingerprint 0 and
     link like any other. A null id gets a group but never names one, unless all ids in it are null.
     """
-    checkpoint_root(docs.sparkSession)
-    found = (with_fingerprint(docs.select(col(doc_id).alias("doc_id"), col(text).alias("text")), "text", shingle)
-             .select("document.doc_id", "fingerprint").checkpoint())
-    prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected_components(near_pairs(prints, distance), "a", "b").checkpoint()
-    linked = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), "first_id")
-    smallest = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return (found.join(linked.join(smallest, "group").select("fingerprint", "component_id"), "fingerprint")
-                 .select("doc_id", "fingerprint", "component_id"))
+    rows = docs.select(col(doc_id).alias("doc_id"), col(text).alias("text"))
+    return _grouped(rows, "text", distance, shingle).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          distance: int = 3, shingle: int = 3) -> DataFrame:
-    """One row of each near-duplicate group: the one with the smallest id.
+    """Exactly one row of each near-duplicate group: the one with the smallest id.
 
-    Texts are not shuffled where Spark can broadcast the kept ids. Of rows that share the
-    smallest id all stay, as do rows without an id.
+    Rows without an id come last; among equal ids the smallest hash of the text decides, then
+    the smallest row. Ids need not be unique: a row is known by its id and text. Texts are not
+    shuffled where Spark can broadcast the dropped keys, except those of repeated rows.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, distance, shingle)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(copies, doc_id, "left_anti")
+    text_key = F.xxhash64(col(text))
+    rows = docs.select(col(doc_id).alias("doc_id"), text_key.alias("text_key"), col(text).alias("text"))
+    keys = (_grouped(rows, "text", distance, shingle)
+            .groupBy("group", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    kept = keys.groupBy("group").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "n")).alias("k")).select("k.*")
+
+    def same(right: DataFrame, left_id: Column, left_key: Column) -> Column:
+        return left_id.eqNullSafe(right["doc_id"]) & (left_key == right["text_key"])
+
+    copies = keys.join(kept, same(kept, keys["doc_id"], keys["text_key"]), "left_anti").select("doc_id", "text_key")
+    repeated = kept.where("n > 1").select("doc_id", "text_key")
+    own_id, own_key = docs[f"`{doc_id}`"], F.xxhash64(docs[f"`{text}`"])
+    special = copies.unionByName(repeated)
+    single = docs.join(special, same(special, own_id, own_key), "left_anti")
+    several = docs.join(repeated, same(repeated, own_id, own_key), "left_semi")
+    one = (several.select(whole_row(docs), col(doc_id).alias("id"), text_key.alias("text_key"))
+                  .groupBy("id", "text_key").agg(F.min("document").alias("document")))
+    return single.unionByName(one.select(*[F.col("document").getField(c).alias(c) for c in docs.columns]))
