@@ -17,11 +17,19 @@ ROUNDS = 10
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 #: Numbers written the North American way. Area codes aren't checked: a mistyped number is still personal.
-PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
-DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d([/.])\d\d\1\d{4})(?![\w/-]|\.\d)"
+AMERICAN = r"(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|(?<!\d\.)[1-9]\d{9}(?!\.\d))"
+#: With a country code: 8 to 15 digits, at most two marks between them.
+INTERNATIONAL = r"(?:\+|00(?=[1-9]))[1-9](?:[ .()/-]{0,2}\d){7,14}"
+#: French and German numbers with their leading zero, and Spanish ones of nine digits.
+NATIONAL = (r"0[1-9](?<gap>[ .-]?)\d\d(?:\k<gap>\d\d){3}|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))\d{3,4}(?:[ -]?\d{2,4}){1,2}"
+            r"|0[1-9]\d{8,10}|[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}|\.\d{3}\.\d{3}|(?: \d\d){3}|\d{6})")
+PHONE = rf"(?<![\w+])(?:{AMERICAN}|{INTERNATIONAL}|(?<!\d\.)(?:{NATIONAL})(?!\.\d))(?!\w)"
+#: Calling codes of one and two digits; all others have three.
+CALLING_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d(?<mark>[/.])\d\d\k<mark>\d{4})(?![\w/-]|\.\d)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 KINDS = {"email": EMAIL, "address": ADDRESS, "phone": PHONE, "date": DATE, "card": CARD}
-#: Back-references count groups from the start of the whole pattern; the date has the only one.
+#: Numbered back-references count groups from the start of the whole pattern, so all are named.
 PATTERN = "|".join(KINDS.values())
 
 FIRST_DAY = "1900-01-01"
@@ -91,11 +99,25 @@ def card_pseudonym(card: Column, key: str) -> Column:
 
 
 def phone_pseudonym(phone: Column, key: str) -> Column:
-    """Another ten-digit number in the same notation; a leading country code stays."""
+    """Another number of as many digits in the same notation; calling code and leading zeros stay.
+
+    A number gets the same pseudonym with and without its calling code.
+    """
     digits = _digits(phone)
-    code = F.substring(digits, F.lit(1), F.length(digits) - 10)
-    new = permute(_number(F.right(digits, F.lit(10))), 100_000, 100_000, f"{key}|phone")
-    return _refill(phone, F.concat(code, F.lpad(new.cast("string"), 10, "0")))
+    ten = permute(_number(F.right(digits, F.lit(10))), 100_000, 100_000, f"{key}|phone")
+    american = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), F.lpad(ten.cast("string"), 10, "0"))
+    abroad = phone.rlike(r"^(?:\+|00)")
+    code = F.when(abroad, F.regexp_extract(digits, f"^(?:00)?{CALLING_CODE}0*", 0)).otherwise(
+        F.regexp_extract(digits, "^0*", 0))
+    own = F.substring(digits, F.length(code) + 1, F.length(digits))
+    # The first digit is never zero, before or after: it would read as another prefix.
+    size = F.length(own) - 1
+    half = F.floor(size / 2).cast("int")
+    least = F.pow(F.lit(10.0), size).cast("long")
+    new = least + permute(_number(own) - least, F.pow(F.lit(10.0), half).cast("long"),
+                          9 * F.pow(F.lit(10.0), size - half).cast("long"), f"{key}|phone")
+    other = F.when(own == "", digits).otherwise(F.concat(code, new.cast("string")))
+    return _refill(phone, F.when(phone.rlike(f"^(?:{AMERICAN})$") & ~phone.rlike("^00"), american).otherwise(other))
 
 
 def address_pseudonym(address: Column, key: str) -> Column:
@@ -107,16 +129,33 @@ def address_pseudonym(address: Column, key: str) -> Column:
 
 
 def date_pseudonym(date: Column, key: str) -> Column:
-    """Another day from 1900 to 2099 in the same notation; impossible and other dates stay."""
-    iso = date.contains("-")
-    day_first = F.concat_ws("-", F.substring(date, 7, 4), F.substring(date, 4, 2), F.substring(date, 1, 2))
-    day = F.when(iso, date).otherwise(day_first).try_cast("date")
-    number = F.date_diff(day, F.lit(FIRST_DAY).cast("date")).cast("long")
+    """Another day from 1900 to 2099 in the same notation; impossible and other dates stay.
+
+    With slashes or dots the day comes first, or the month where only that gives a date.
+    """
+    iso, first, second = date.contains("-"), F.substring(date, 1, 2), F.substring(date, 4, 2)
+    year, start = F.substring(date, 7, 4), F.lit(FIRST_DAY).cast("date")
+    day_first = F.concat_ws("-", year, second, first).try_cast("date")
+    month_first = ~iso & day_first.isNull()
+    day = F.when(iso, date.try_cast("date")).otherwise(
+        F.coalesce(day_first, F.concat_ws("-", year, first, second).try_cast("date")))
+    number = F.date_diff(day, start).cast("long")
     low, high = DAY_FACTORS
-    got = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(number, high, low, f"{key}|date").cast("int"))
+
+    def moved(n: Column) -> Column:
+        return permute(n, high, low, f"{key}|date")
+
+    def readable(n: Column, _: Column) -> Column:
+        return F.when(F.day(F.date_add(start, n.cast("int"))) > 12, n).otherwise(moved(n))
+
+    # Month-first dates move on to a day after the 12th, so none can meet a day-first one.
+    again = F.aggregate(F.sequence(F.lit(1), F.lit(64)), moved(number), readable)
+    got = F.date_add(start, F.when(month_first, again).otherwise(moved(number)).cast("int"))
     mark = F.substring(date, 3, 1)
-    text = F.when(iso, F.date_format(got, "yyyy-MM-dd")).otherwise(
-        F.concat(F.date_format(got, "dd"), mark, F.date_format(got, "MM"), mark, F.date_format(got, "yyyy")))
+    parts = F.date_format(got, "dd"), F.date_format(got, "MM")
+    text = F.when(iso, F.date_format(got, "yyyy-MM-dd")).when(
+        month_first, F.concat(parts[1], mark, parts[0], mark, F.date_format(got, "yyyy"))).otherwise(
+        F.concat(parts[0], mark, parts[1], mark, F.date_format(got, "yyyy")))
     return F.when((number >= 0) & (number < low * high), text).otherwise(date)
 
 
