@@ -42,6 +42,9 @@ KINDS = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[SECRET]"
+#: What forms and manuals write in place of a password: one repeated character, or words that ask for one.
+PLACEHOLDER = (r"(?i)^(?:(.)\1*|your[a-z_.-]*|change[_.-]?(?:me|it|this)|password|passwd|secret|token|api[_-]?key|"
+               r"example|placeholder|redacted|undefined|required|optional|string)[.]*$")
 #: Texts that share four fifths of their word triples meet in one of the bands 98 times in 100, a tenth once in 1,000.
 BANDS, BAND_ROWS, SAMPLE = 8, 4, 128
 
@@ -82,6 +85,11 @@ def looks_random(value: Column) -> Column:
     return value.rlike("[0-9]") & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
 
 
+def may_be_secret(kind: Column, value: Column) -> Column:
+    """People choose passwords as they like: after a keyword, all but placeholders may be secrets."""
+    return F.when(kind == "assign", ~value.rlike(PLACEHOLDER)).otherwise(looks_random(value))
+
+
 def copy_marks(text: Column) -> Column:
     """One hash per band of a text's MinHash sketch; near copies have at least one in common.
 
@@ -119,7 +127,7 @@ def scan(docs: DataFrame, text: str, repository: Column, owner: Column) -> DataF
     found = found.withColumn("marks", F.when(F.size("spans") > 0, copy_marks(F.col("text")))).drop("text")
     found = found.withColumn("spans", F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
-        F.xxhash64(s["value"]).alias("value_hash"), looks_random(s["value"]).alias("random"))))
+        F.xxhash64(s["value"]).alias("value_hash"), may_be_secret(s["kind"], s["value"]).alias("possible"))))
     path = shared_folder(spark, "secret-candidates")
     found.write.parquet(path)
     return spark.read.schema(found.schema).parquet(path)
@@ -149,7 +157,7 @@ def _independent(held: DataFrame, holder: str, name: str) -> DataFrame:
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """Per candidate hash: independent repositories and owners, and whether it looks random.
+    """Per candidate hash: independent repositories and owners, and whether it may be a secret.
 
     Nulls count as one more repository or owner. Repeats collapse before the shuffle, so
     a credential in a third of all rows sends one row per text, owner and task.
@@ -157,17 +165,17 @@ def ownership(found: DataFrame) -> DataFrame:
     each = (found.where(F.size("spans") > 0)
                  .select("text_key", "repository", "owner", F.explode("spans").alias("s"))
                  .select("text_key", "repository", "owner", F.col("s.value_hash").alias("value_hash"),
-                         F.col("s.random").alias("random")).distinct())
+                         F.col("s.possible").alias("possible")).distinct())
     held = (each.join(_originals(found), "text_key", "left")
                 .withColumn("original", F.coalesce("original", "text_key")))
-    return (each.groupBy("value_hash").agg(F.max("random").alias("random"))
+    return (each.groupBy("value_hash").agg(F.max("possible").alias("possible"))
                 .join(_independent(held, "repository", "n_repositories"), "value_hash")
                 .join(_independent(held, "owner", "n_owners"), "value_hash"))
 
 
 def live_values(found: DataFrame, most_owners: int = 2) -> DataFrame:
-    """Per text with random-looking candidates of at most ``most_owners`` owners: the list of their hashes."""
-    live = ownership(found).where((F.col("n_owners") <= most_owners) & F.col("random")).select("value_hash")
+    """Per text with possible secrets of at most ``most_owners`` owners: the list of their hashes."""
+    live = ownership(found).where((F.col("n_owners") <= most_owners) & F.col("possible")).select("value_hash")
     held = (found.where(F.size("spans") > 0)
                  .select("text_key", F.explode("spans.value_hash").alias("value_hash")).distinct())
     return held.join(live, "value_hash").groupBy("text_key").agg(F.collect_set("value_hash").alias("live"))
@@ -183,8 +191,8 @@ def classify(docs: DataFrame, text: str, repository: Column, owner: Column, most
 def mask_live(docs: DataFrame, text: str, repository: Column, owner: Column, most_owners: int = 2) -> DataFrame:
     """``docs`` with every owner-specific credential in ``text`` replaced by a mask.
 
-    All places that hold such a value are masked, named or not; widely copied examples
-    stay. Rows, their order of columns and all other values are unchanged. Only texts
+    All places that hold such a value are masked, named or not, but passwords that could be
+    part of a word only where they stand alone; widely copied examples stay. Rows, their order of columns and all other values are unchanged. Only texts
     with a candidate are shuffled; the others pass straight through.
     """
     suspect = F.coalesce(F.greatest(*[col(text).rlike(k.pattern) for k in KINDS]), F.lit(False))
@@ -196,9 +204,14 @@ def mask_live(docs: DataFrame, text: str, repository: Column, owner: Column, mos
     held = held.withColumn("found", F.array_sort(
         F.filter(F.array_distinct(F.col("spans.value")), lambda v: F.array_contains("live", F.xxhash64(v))),
         lambda a, b: F.length(b) - F.length(a)))
+
+    def without(body: Column, value: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), value, F.lit(r"\E(?![A-Za-z0-9])"))
+        return F.when(looks_random(value), F.replace(body, value, F.lit(MASK))).otherwise(
+            F.regexp_replace(body, alone, F.lit(MASK)))
+
     body = F.col("document").getField(text)
-    masked = F.when(F.size("found") > 0, F.aggregate(
-        "found", body, lambda t, v: F.replace(t, v, F.lit(MASK)))).otherwise(body)
+    masked = F.when(F.size("found") > 0, F.aggregate("found", body, without)).otherwise(body)
     held = held.select(*[masked.alias(c) if c == text else F.col("document").getField(c).alias(c)
                          for c in docs.columns])
     return docs.where(~suspect).unionByName(held)
