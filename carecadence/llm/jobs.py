@@ -55,7 +55,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places of possible secrets per document, and how many belong to a single owner."""
+    """Places of possible secrets per document, how many may be live, and who else has them."""
     found = secret_scan.classify(table(spark, tables_dir, "documents"), "text",
                                  F.struct("source", "lang"), F.col("source"))
 
@@ -65,7 +65,8 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "document.doc_id", *[count(k) for k in secret_scan.BASE_KINDS],
         F.sha2(secret_scan.span_list(F.col("spans"), secret_scan.BASE_KINDS), 256).alias("base_sha256"),
-        secret_scan.span_list(F.col("spans")).alias("spans"), F.size("live").cast("long").alias("n_live"))
+        secret_scan.span_list(F.col("spans")).alias("spans"), F.size(F.filter("values", lambda v: v["live"])).cast("long").alias("n_live"),
+        secret_scan.count_list(F.col("spans"), F.col("values")).alias("repositories_owners"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Secret scanning with corpus-wide ownership frequency.
 
 A value that looks like a credential and turns up under many owners is an
-example copied around; one that stays with one or two may be live. The scan
+example copied around, and so is one in many repositories of one owner; one that
+stays with one or two owners and few repositories may be live. The scan
 finds candidates with regular expressions, counts the owners and repositories of
 each candidate's hash over the whole corpus, and tells the two apart. A document
 that others repost, edited or not, speaks for one owner only.
@@ -173,22 +174,30 @@ def ownership(found: DataFrame) -> DataFrame:
                 .join(_independent(held, "owner", "n_owners"), "value_hash"))
 
 
-def live_values(found: DataFrame, most_owners: int = 2) -> DataFrame:
-    """Per text with possible secrets of at most ``most_owners`` owners: the list of their hashes."""
-    live = ownership(found).where((F.col("n_owners") <= most_owners) & F.col("possible")).select("value_hash")
+def judged_values(found: DataFrame, most_owners: int = 2, most_repositories: int = 3) -> DataFrame:
+    """``ownership`` with ``live``: possible secrets of at most so many owners and repositories."""
+    few = (F.col("n_owners") <= most_owners) & (F.col("n_repositories") <= most_repositories)
+    return ownership(found).withColumn("live", few & F.col("possible"))
+
+
+def _per_text(found: DataFrame, values: DataFrame) -> DataFrame:
+    """Per text with any of ``values``: their hashes, both counts and whether they may be live."""
     held = (found.where(F.size("spans") > 0)
                  .select("text_key", F.explode("spans.value_hash").alias("value_hash")).distinct())
-    return held.join(live, "value_hash").groupBy("text_key").agg(F.collect_set("value_hash").alias("live"))
+    value = F.struct("value_hash", "n_repositories", "n_owners", "live")
+    return held.join(values, "value_hash").groupBy("text_key").agg(F.collect_list(value).alias("values"))
 
 
-def classify(docs: DataFrame, text: str, repository: Column, owner: Column, most_owners: int = 2) -> DataFrame:
-    """``scan`` with ``live``: the hashes of each row's candidates that may be live credentials."""
+def classify(docs: DataFrame, text: str, repository: Column, owner: Column) -> DataFrame:
+    """``scan`` with ``values``: each row's distinct candidates with both counts and ``live``."""
     found = scan(docs, text, repository, owner)
-    return (found.join(live_values(found, most_owners), "text_key", "left")
-                 .withColumn("live", F.coalesce("live", F.array().cast("array<bigint>"))))
+    values = _per_text(found, judged_values(found))
+    kind = values.schema["values"].dataType.simpleString()
+    return (found.join(values, "text_key", "left")
+                 .withColumn("values", F.coalesce("values", F.array().cast(kind))))
 
 
-def mask_live(docs: DataFrame, text: str, repository: Column, owner: Column, most_owners: int = 2) -> DataFrame:
+def mask_live(docs: DataFrame, text: str, repository: Column, owner: Column) -> DataFrame:
     """``docs`` with every owner-specific credential in ``text`` replaced by a mask.
 
     All places that hold such a value are masked, named or not, but passwords that could be
@@ -196,7 +205,8 @@ def mask_live(docs: DataFrame, text: str, repository: Column, owner: Column, mos
     with a candidate are shuffled; the others pass straight through.
     """
     suspect = F.coalesce(F.greatest(*[col(text).rlike(k.pattern) for k in KINDS]), F.lit(False))
-    live = live_values(scan(docs.where(suspect), text, repository, owner), most_owners)
+    found = scan(docs.where(suspect), text, repository, owner)
+    live = _per_text(found, judged_values(found).where("live")).select("text_key", F.col("values.value_hash").alias("live"))
     held = with_candidates(
         docs.where(suspect).select(whole_row(docs), F.xxhash64(col(text)).alias("text_key"), col(text).alias("text")),
         "text", "spans").drop("text").join(live, "text_key", "left")
@@ -222,3 +232,12 @@ def span_list(spans: Column, kinds: tuple[str, ...] | None = None) -> Column:
     chosen = F.filter(spans, lambda s: s["kind"].isin(list(kinds))) if kinds else spans
     return F.array_join(F.transform(chosen, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def count_list(spans: Column, values: Column) -> Column:
+    """For each span in order, its value's counts as ``repositories:owners``, joined by commas."""
+    def counts(span: Column) -> Column:
+        value = F.filter(values, lambda v: v["value_hash"] == span["value_hash"])[0]
+        return F.concat_ws(":", value["n_repositories"].cast("string"), value["n_owners"].cast("string"))
+
+    return F.array_join(F.transform(spans, counts), ",")
