@@ -30,12 +30,24 @@ FAILURE_FEATURES = ["attempt_no", "number_ok", "number_length", "number_calls_be
 
 def _prior_rate(df: DataFrame, key: str, prefix: str) -> DataFrame:
     """Calls and smoothed failure rate of ``key`` over earlier training calls only."""
-    w = (Window.partitionBy(key).orderBy("attempted_at", "attempt_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    calls = F.coalesce(F.sum("is_train").over(w), F.lit(0))
-    fails = F.coalesce(F.sum(F.col("is_train") * F.col("label")).over(w), F.lit(0))
+    is_train, failed = F.col("is_train"), F.col("is_train") * F.col("label")
+    df = df.withColumn("_day", F.to_date("attempted_at"))
+    # Whole days are summed before they are put in order, so one busy number doesn't fill a task with its calls.
+    days_before = Window.partitionBy("_key").orderBy("_on").rowsBetween(Window.unboundedPreceding, -1)
+    daily = (df.groupBy(F.col(key).alias("_key"), F.col("_day").alias("_on"))
+               .agg(F.sum(is_train).alias("_calls"), F.sum(failed).alias("_fails"))
+               .select("_key", "_on", F.sum("_calls").over(days_before).alias("_calls"),
+                       F.sum("_fails").over(days_before).alias("_fails")))
+    same_day = (Window.partitionBy(key, "_day").orderBy("attempted_at", "attempt_id")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    df = (df.withColumn("_calls_today", F.sum(is_train).over(same_day))
+            .withColumn("_fails_today", F.sum(failed).over(same_day))
+            .join(daily, F.col(key).eqNullSafe(F.col("_key")) & F.col("_day").eqNullSafe(F.col("_on")), "left"))
+    calls = F.coalesce("_calls", F.lit(0)) + F.coalesce("_calls_today", F.lit(0))
+    fails = F.coalesce("_fails", F.lit(0)) + F.coalesce("_fails_today", F.lit(0))
     return (df.withColumn(f"{prefix}_calls_before", calls.cast("double"))
-              .withColumn(f"{prefix}_fail_rate_before", ((fails + F.lit(0.15)) / (calls + F.lit(1.0)))))
+              .withColumn(f"{prefix}_fail_rate_before", ((fails + F.lit(0.15)) / (calls + F.lit(1.0))))
+              .drop("_day", "_key", "_on", "_calls", "_fails", "_calls_today", "_fails_today"))
 
 
 def failure_features(attempts: DataFrame, obs: DataFrame, cutoff: date) -> DataFrame:
