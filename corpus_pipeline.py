@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Mask credentials that only one source has; ``n_chars`` follows the new text."""
+    """Mask credentials that only one or two sources have; ``n_chars`` follows the new text."""
     masked = secret_scan.mask_live(docs, "text", F.struct("source", "lang"), F.col("source"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
