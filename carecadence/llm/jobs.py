@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from carecadence.llm import (
     byte_bpe,
+    embedding_links,
+    lexical_search,
     mixing,
     pseudonyms,
     quality_rules,
@@ -17,6 +19,7 @@ from carecadence.llm import (
     slots,
     token_store,
     warc,
+    whitening,
 )
 from carecadence.llm.common import shared_folder, tokenizer_dir
 
@@ -115,3 +118,19 @@ def mixed(docs: DataFrame) -> DataFrame:
     size = F.octet_length("text")
     targets = mixing.tempered_targets(docs, "source", size, power=0.5)
     return mixing.repeat_documents(docs, mixing.repetition_rates(docs, targets, "source", size), "source", ["doc_id"])
+
+
+def rank_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked test passages."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, near-duplicate group and whether it is kept, for every embedding."""
+    return embedding_links.link_embeddings(table(spark, tables_dir, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every embedding."""
+    found = whitening.whiten(table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
