@@ -13,25 +13,30 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain, count
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from carecadence.llm.byte_bpe import once, remembering
+from carecadence.llm.byte_bpe import remembering
 from carecadence.llm.common import col
 
 MAGIC = b"PFOR0001"
 BLOCK = 4096
 PERCENTILE = 99
-#: Ids per file, which bounds what one task holds when it writes or reads a file.
-IDS_PER_FILE = 1 << 23
+#: Ids per file, and about how many a task decodes at once.
+IDS_PER_FILE, IDS_AT_ONCE = 1 << 23, 1 << 19
 #: Pieces a worker remembers, about 200 bytes each; a call of the library costs far more than a look-up.
 REMEMBERED = 800_000
 _HEAD = struct.Struct("<IBH")
 _TAIL = struct.Struct("<QQQ")
+#: The encoder of this Python worker, by vocabulary; it remembers pieces from task to task.
+_ENCODERS: dict[str, Callable[[str], bytes]] = {}
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -64,39 +69,71 @@ def unpack_block(data: memoryview, n: int) -> np.ndarray:
     return ids + np.uint32(least)
 
 
-def pack_file(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
-    """A file with the given documents, each a string of little-endian 32-bit ids."""
-    all_ids = np.frombuffer(b"".join(ids), "<u4")
-    parts, starts, at = [MAGIC], [], len(MAGIC)
-    for i in range(0, len(all_ids), BLOCK):
-        starts.append(at)
-        parts.append(pack_block(all_ids[i:i + BLOCK]))
-        at += len(parts[-1])
-    footer = (np.array(starts, "<u8").tobytes() + np.array([d or 0 for d in doc_ids], "<i8").tobytes()
-              + np.array([d is not None for d in doc_ids], np.uint8).tobytes()
-              + np.array([len(i) // 4 for i in ids], "<u8").tobytes())
-    return b"".join((*parts, footer, _TAIL.pack(at, len(doc_ids), len(all_ids))))
-
-
-def read_ids(data: bytes, start: int, stop: int) -> np.ndarray:
-    """Ids ``start`` to ``stop`` of a file; only the blocks that hold them are decoded."""
-    footer, _, total = _TAIL.unpack_from(data, len(data) - _TAIL.size)
-    stop = min(stop, total)
-    if start >= stop:
-        return np.zeros(0, np.uint32)
-    starts = np.frombuffer(data, "<u8", -(-total // BLOCK), footer)
-    first, last, view = start // BLOCK, (stop - 1) // BLOCK, memoryview(data)
-    blocks = [unpack_block(view[int(starts[b]):], min(BLOCK, total - b * BLOCK)) for b in range(first, last + 1)]
-    return np.concatenate(blocks)[start - first * BLOCK:stop - first * BLOCK]
-
-
-def read_documents(data: bytes) -> tuple[list[int | None], np.ndarray]:
-    """The documents' ids and their numbers of tokens, in file order."""
-    footer, n, total = _TAIL.unpack_from(data, len(data) - _TAIL.size)
-    at = footer + 8 * -(-total // BLOCK)
-    named = np.frombuffer(data, np.uint8, n, at + 8 * n).tolist()
-    doc_ids = [d if has else None for d, has in zip(np.frombuffer(data, "<i8", n, at).tolist(), named, strict=True)]
-    return doc_ids, np.frombuffer(data, "<u8", n, at + 9 * n).astype(np.int64)
+class Writer:
+    """Writes documents to an open file, block by block, so it never holds more than one block of ids."""
+
+    def __init__(self, out: BinaryIO):
+        self.out, self.waiting, self.starts, self.at = out, bytearray(), [], len(MAGIC)
+        self.doc_ids: list[int | None] = []
+        self.sizes: list[int] = []
+        self.n_tokens = 0
+        out.write(MAGIC)
+
+    def add(self, doc_id: int | None, ids: bytes) -> None:
+        """Append a document, given as little-endian 32-bit ids."""
+        self.doc_ids.append(doc_id)
+        self.sizes.append(len(ids) // 4)
+        self.n_tokens += len(ids) // 4
+        self.waiting += ids
+        if len(self.waiting) >= 4 * BLOCK:
+            self._write_blocks(len(self.waiting) // 4 // BLOCK * BLOCK)
+
+    def _write_blocks(self, n: int) -> None:
+        ids = np.frombuffer(bytes(self.waiting[:4 * n]), "<u4")
+        del self.waiting[:4 * n]
+        for i in range(0, n, BLOCK):
+            block = pack_block(ids[i:i + BLOCK])
+            self.starts.append(self.at)
+            self.at += len(block)
+            self.out.write(block)
+
+    def close(self) -> None:
+        """Write what is left and the footer."""
+        if self.waiting:
+            self._write_blocks(len(self.waiting) // 4)
+        self.out.write(b"".join((
+            np.array(self.starts, "<u8").tobytes(), np.array([d or 0 for d in self.doc_ids], "<i8").tobytes(),
+            np.array([d is not None for d in self.doc_ids], np.uint8).tobytes(), np.array(self.sizes, "<u8").tobytes(),
+            _TAIL.pack(self.at, len(self.doc_ids), self.n_tokens))))
+
+
+class Reader:
+    """Reads an open file: its documents' ids and sizes at once, token ids only where asked for."""
+
+    def __init__(self, file: BinaryIO):
+        self.file = file
+        end = file.seek(0, 2) - _TAIL.size
+        self.footer, n, self.n_tokens = _TAIL.unpack(self._read(end, _TAIL.size))
+        footer, at = self._read(self.footer, end - self.footer), 8 * -(-self.n_tokens // BLOCK)
+        self.starts = [*np.frombuffer(footer, "<u8", at // 8).tolist(), self.footer]
+        named = np.frombuffer(footer, np.uint8, n, at + 8 * n).tolist()
+        self.doc_ids = [d if has else None for d, has in zip(np.frombuffer(footer, "<i8", n, at).tolist(), named, strict=True)]
+        self.sizes = np.frombuffer(footer, "<u8", n, at + 9 * n).astype(np.int64)
+
+    def _read(self, at: int, size: int) -> bytes:
+        self.file.seek(at)
+        return self.file.read(size)
+
+    def ids(self, start: int, stop: int) -> np.ndarray:
+        """Ids ``start`` to ``stop`` of the file; only the blocks that hold them are read."""
+        stop = min(stop, self.n_tokens)
+        if start >= stop:
+            return np.zeros(0, np.uint32)
+        first, last = start // BLOCK, (stop - 1) // BLOCK
+        base = self.starts[first]
+        view = memoryview(self._read(base, self.starts[last + 1] - base))
+        blocks = [unpack_block(view[self.starts[b] - base:], min(BLOCK, self.n_tokens - b * BLOCK)) for b in range(first, last + 1)]
+        return np.concatenate(blocks)[start - first * BLOCK:stop - first * BLOCK]
 
 
 def library_encoder(vocabulary: str) -> Callable[[str], bytes]:
@@ -127,32 +164,28 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = once(f"library {hash(shared.value)}", lambda: library_encoder(shared.value))
+        if shared.value not in _ENCODERS:
+            _ENCODERS[shared.value] = library_encoder(shared.value)
+        encode, end = _ENCODERS[shared.value], struct.pack("<I", end_id)
         store, path = pa.fs.FileSystem.from_uri(folder)
         store.create_dir(f"{path}/files")
-        part, end, piece = TaskContext.get().partitionId(), struct.pack("<I", end_id), 0
-        doc_ids: list[int | None] = []
-        ids: list[bytes] = []
-        size = 0
-
-        def close() -> pa.RecordBatch:
+        part = TaskContext.get().partitionId()
+        rows = ((doc.as_py(), encode(body.as_py() or "") + end) for batch in batches for doc, body in zip(*batch.columns, strict=True))
+        for piece in count():
+            first = next(rows, None)
+            if first is None:
+                return
             name = f"{part:06d}-{piece:04d}-{uuid.uuid4().hex}.pfor"
             with store.open_output_stream(f"{path}/files/{name}") as out:
-                out.write(pack_file(doc_ids, ids))
-            return pa.RecordBatch.from_pydict({"file": [name], "part": pa.array([part], pa.int32()),
-                                               "piece": pa.array([piece], pa.int32()),
-                                               "n_documents": [len(ids)], "n_tokens": [size]})
-
-        for batch in batches:
-            for doc, body in zip(*batch.columns, strict=True):
-                ids.append(encode(body.as_py() or "") + end)
-                doc_ids.append(doc.as_py())
-                size += len(ids[-1]) // 4
-                if size >= IDS_PER_FILE:
-                    yield close()
-                    doc_ids, ids, size, piece = [], [], 0, piece + 1
-        if ids:
-            yield close()
+                writer = Writer(out)
+                for doc_id, ids in chain([first], rows):
+                    writer.add(doc_id, ids)
+                    if writer.n_tokens >= IDS_PER_FILE:
+                        break
+                writer.close()
+            yield pa.RecordBatch.from_pydict({"file": [name], "part": pa.array([part], pa.int32()),
+                                              "piece": pa.array([piece], pa.int32()),
+                                              "n_documents": [len(writer.sizes)], "n_tokens": [writer.n_tokens]})
 
     ordered = (docs.select(col(doc_id).cast("long").alias("doc_id"), col(text).alias("text"))
                    .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
@@ -164,30 +197,28 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int,
 def read_tokens(files: DataFrame, folder: str) -> DataFrame:
     """Every stored document from its file: doc_id, ``start`` (ids of all before it) and ``ids``.
 
-    ``ids`` is binary, four little-endian bytes per id. ``files`` is what ``write_tokens`` returned.
+    ``ids`` is binary, four little-endian bytes per id. ``files`` is what ``write_tokens``
+    returned. Tasks open their files by name and decode about ``IDS_AT_ONCE`` ids at a time.
     """
-    from pyspark.sql.window import Window
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, before in zip(*batch.columns, strict=True):
-                data = content.as_py()
-                doc_ids, sizes = read_documents(data)
-                stops = np.cumsum(sizes)
-                for at in range(0, len(sizes), 2000):
-                    some = slice(at, at + 2000)
-                    first = int(stops[at] - sizes[at])
-                    ids = read_ids(data, first, int(stops[some][-1])).astype("<u4").tobytes()
+        _ENCODERS.clear()  # this worker may have encoded before; its memory is needed here
+        store, path = pa.fs.FileSystem.from_uri(folder)
+        for name, before in ((n.as_py(), b.as_py()) for batch in batches for n, b in zip(*batch.columns, strict=True)):
+            with store.open_input_file(f"{path}/files/{name}") as file:
+                reader = Reader(file)
+                stops, at = np.cumsum(reader.sizes), 0
+                while at < len(stops):
+                    first = int(stops[at] - reader.sizes[at])
+                    some = slice(at, max(at + 1, int(np.searchsorted(stops, first + IDS_AT_ONCE, "right"))))
+                    ids = reader.ids(first, int(stops[some][-1])).astype("<u4").tobytes()
                     cuts = ((stops[some] - first) * 4).tolist()
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids[some], pa.int64()), pa.array(stops[some] - sizes[some] + before.as_py()),
+                        [pa.array(reader.doc_ids[some], pa.int64()), pa.array(stops[some] - reader.sizes[some] + before),
                          pa.array([ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], pa.binary())],
                         names=["doc_id", "start", "ids"])
+                    at = some.stop
 
     # One row per file: a few for each gigabyte of text.
     before = Window.orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
-    stored = files.sparkSession.read.format("binaryFile").load(f"{folder}/files").select(
-        F.substring_index("path", "/", -1).alias("file"), "content")
-    return (stored.join(starts, "file").select("content", "before")
-                  .mapInArrow(read, "doc_id long, start long, ids binary"))
+    return starts.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, ids binary")
