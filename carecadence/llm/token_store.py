@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain, count
 from typing import BinaryIO
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carecadence.llm.byte_bpe import remembering
 from carecadence.llm.common import col
 
 MAGIC = b"PFOR0001"
@@ -139,14 +139,35 @@ class Reader:
 def library_encoder(vocabulary: str) -> Callable[[str], bytes]:
     """Encode with the tokenizers library; ``vocabulary`` is the content of its JSON file.
 
-    Special tokens' names in a text are ordinary text.
+    Special tokens' names in a text are ordinary text. A space before a character that isn't
+    white space always begins a pre-token, so texts are cut there and the pieces remembered.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    return remembering(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(),
-                       most=REMEMBERED)
+    known: dict[str, bytes] = {}
+
+    def packed(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(text: str) -> bytes:
+        first, *rest = text.split(" ")
+        new = set(rest).difference(known)
+        if any(not p or p[0].isspace() for p in new):  # never remembered, so this is seen each time
+            return packed(text)
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set(rest)
+        for p in new:
+            known[p] = packed(" " + p)
+        ids = packed(first) + b"".join(map(known.__getitem__, rest))
+        for p in new:
+            if len(p) >= 100:
+                del known[p]
+        return ids
+
+    return encode
 
 
 def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int,
@@ -201,7 +222,6 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
     returned. Tasks open their files by name and decode about ``IDS_AT_ONCE`` ids at a time.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _ENCODERS.clear()  # this worker may have encoded before; its memory is needed here
         store, path = pa.fs.FileSystem.from_uri(folder)
         for name, before in ((n.as_py(), b.as_py()) for batch in batches for n, b in zip(*batch.columns, strict=True)):
             with store.open_input_file(f"{path}/files/{name}") as file:
