@@ -25,11 +25,6 @@ def parse_day(text) -> Column:
     return F.when(text.rlike(DAY_PATTERN), F.try_to_date(text, "yyyy-M-d"))
 
 
-def is_day(text) -> Column:
-    """True when ``text`` parses as ``yyyy-M-d`` (NULL stays NULL)."""
-    return parse_day(text).isNotNull()
-
-
 def day_of_week(d) -> Column:
     """Day of the week, Sunday = 1 to Saturday = 7."""
     return F.dayofweek(_col(d))

@@ -109,12 +109,6 @@ def retry_outbox(resolved: DataFrame, s: RunSettings) -> DataFrame:
     return r.select("identifier", F.col("to_number2").alias("to_number"))
 
 
-def retry_messages(resolved: DataFrame, s: RunSettings) -> DataFrame:
-    """Full payloads of the second attempts."""
-    r = resolved.where(F.col("retried") & F.col("to_number2").isNotNull())
-    return r.select("identifier", *payload(F.col("name"), F.col("to_number2"), s))
-
-
 def ledger_rows(resolved: DataFrame, s: RunSettings) -> DataFrame:
     """One ledger row per due mother: ``sent``, ``failed`` or ``NA`` and the numbers used."""
     status = (F.when(~F.col("has_number"), F.lit("NA"))

@@ -6,14 +6,15 @@ Steps, each stored before the next reads it:
    (the run's own batch is left out, so a restart sees the same list);
 2. the outbox, one message per due mother, each with an idempotency key
    (template, identifier, day, attempt number);
-3. the gateway attempts, written once and read back, so a re-evaluated
-   plan never calls the gateway again;
+3. the gateway attempts. Each call is noted in a journal before and after it
+   is made, so a restart calls the gateway only for messages it never began;
 4. ledger rows appended under the run's batch, partitioned by send date;
 5. report rows appended under the run's batch, partitioned by month.
 
 A step whose output is already committed is not redone, and the appends
 replace the run's own partitions, so a repeated or restarted run writes
-nothing twice.
+nothing twice. Before anything else a run mends the ledger: messages that an
+earlier run sent without logging them, as its journal shows, get their rows.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from carecadence.settings import RunSettings
 from carecadence.sources import sinks
 from carecadence.sources.schemas import LEDGER_COLUMNS
 from carecadence.sources.tables import Tables
-from carecadence.storage import content_mark, exists, mark_done, state_dir
+from carecadence.storage import children, content_mark, exists, mark_done, state_dir
 
 IMPORT_BATCH = "import"
 
@@ -87,9 +88,28 @@ def message_key(s: RunSettings, attempt: int):
                               F.lit(s.as_of.isoformat()), F.lit(str(attempt))), 256)
 
 
+def mend_ledger(spark: SparkSession, paths: RunPaths, s: RunSettings) -> None:
+    """Log the messages of other runs that stopped after sending and before their ledger rows.
+
+    Such a run's rows go into its own batch, which it replaces if it is ever restarted.
+    """
+    runs = paths.run.rpartition("/")[0]
+    for key in children(spark, runs):
+        run = f"{runs}/{key}"
+        if key == s.run_key or exists(spark, run + "/logged") or not exists(spark, run + "/sent_journal"):
+            continue
+        own, due_rows = s.of_run(key), spark.read.parquet(run + "/due_list")
+        answers = answers_of_attempts(spark.read.schema(ATTEMPT_SCHEMA).json(run + "/sent_journal/*/*.json"))
+        begun = due_rows.withColumn("message_key", message_key(own, 1)).join(answers.select("message_key"), "message_key", "left_semi")
+        sinks.append_ledger(outreach.ledger_rows(outreach.resolve_sends(begun, answers, own, "message_key"), own), paths.ledger, key)
+        mark_done(spark, run + "/logged")
+
+
 def stored_due_list(spark: SparkSession, tables: Tables, paths: RunPaths, s: RunSettings) -> DataFrame:
     ensure_ledger(spark, tables, paths)
-    before = sinks.read_ledger(spark, paths.ledger).where(F.col("batch") != F.lit(s.run_key))
+    mend_ledger(spark, paths, s)
+    # Only the day's own rows count, and the date is a partition: other folders are not opened.
+    before = sinks.read_ledger(spark, paths.ledger).where((F.col("batch") != s.run_key) & (F.col("send_date") == F.lit(s.as_of)))
     return _stored(spark, paths.run + "/due_list", lambda: due.due_list(
         tables.observations(), tables.conditions(), before.select(*LEDGER_COLUMNS), s))
 
@@ -128,6 +148,8 @@ def run_outcomes(spark: SparkSession, tables: Tables, paths: RunPaths, s: RunSet
     due_rows = stored_due_list(spark, tables, paths, s)
     outbox = stored_outbox(spark, due_rows, paths, s)
     sent = paths.run + "/sent"
+    if not sender and exists(spark, sent + "_journal") and not exists(spark, sent + "/_SUCCESS"):
+        raise ValueError("this run has begun to send messages; restart it with its sender")
     if sender or exists(spark, sent + "/_SUCCESS"):
         answers = answers_of_attempts(dispatch(outbox, sender, sent))
         return outreach.resolve_sends(due_rows.withColumn("message_key", message_key(s, 1)), answers, s, "message_key")
@@ -141,6 +163,7 @@ def run_ledger(spark: SparkSession, tables_dir: str, s: RunSettings, sender=None
     paths = RunPaths.for_tables(spark, tables_dir, s)
     resolved = run_outcomes(spark, tables, paths, s, sender)
     sinks.append_ledger(outreach.ledger_rows(resolved, s), paths.ledger, s.run_key)
+    mark_done(spark, paths.run + "/logged")
     return sinks.read_ledger(spark, paths.ledger).where(F.col("batch") == F.lit(s.run_key))
 
 
@@ -194,6 +217,7 @@ ATTEMPT_SCHEMA = T.StructType([
     T.StructField("attempt_no", T.IntegerType()),
     T.StructField("to_number", T.StringType()),
     T.StructField("status_code", T.IntegerType()),
+    T.StructField("error", T.StringType()),
 ])
 
 
@@ -201,16 +225,19 @@ def dispatch(outbox: DataFrame, sender, path: str, connections: int | None = Non
     """Hand each message to ``sender`` and record one attempt row per call.
 
     ``sender(message: dict, key: str) -> int`` returns the gateway's status
-    code; a 500 on the first number is retried once on the second. The
-    attempts are written once to ``path`` and read back, so Spark never
-    re-runs the sends when the result is used again; keys let a sender that
-    honours them drop a repeated call after a task retry. ``connections`` limits
-    how many tasks call the gateway at once; without it the outbox's partitions decide.
+    code; a 500 on the first number is retried once on the second, and an error
+    it raises is recorded without stopping the others. Calls are noted in the
+    journal beside ``path`` as they are made. After an interruption, messages
+    noted there are not sent again; one whose answer was never noted counts as
+    unanswered. ``connections`` limits how many tasks call the gateway at once;
+    without it the outbox's partitions decide.
     """
     spark = outbox.sparkSession
     if not exists(spark, path + "/_SUCCESS"):
+        if spark.sparkContext.getConf().get("spark.speculation", "false") == "true":
+            raise RuntimeError("turn spark.speculation off: a second copy of a task would send its messages too")
         spread = outbox.repartition(connections, "message_key") if connections else outbox
-        (spread.mapInPandas(deliver(sender), ATTEMPT_SCHEMA)
+        (spread.mapInPandas(deliver(sender, path + "_journal"), ATTEMPT_SCHEMA)
                .write.mode("overwrite").parquet(path))
     return spark.read.schema(ATTEMPT_SCHEMA).parquet(path)
 

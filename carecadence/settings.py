@@ -87,6 +87,12 @@ class RunSettings:
         stamp = self.run_ts.strftime("%Y%m%dT%H%M%S")
         return f"{self.template_id}_{self.as_of.isoformat()}_{stamp}"
 
+    def of_run(self, key: str) -> "RunSettings":
+        """These settings with the template, day and start time that the run ``key`` had."""
+        template, day, stamp = key.rsplit("_", 2)
+        return self.replace(template_id=template, as_of=date.fromisoformat(day),
+                            run_ts=datetime.strptime(stamp, "%Y%m%dT%H%M%S").replace(tzinfo=timezone.utc))
+
     def replace(self, **changes) -> "RunSettings":
         return dataclasses.replace(self, **changes)
 

@@ -1,7 +1,8 @@
 """Sending, failover and the rows recorded for it; tables that are replaced in one step."""
 
 import json
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,31 +58,92 @@ def test_ledger_and_report_rows_follow_the_answers(resolved):
                       "M-5": ("086666", "500", "Failed")}
 
 
-def test_a_rerun_sends_nothing_again(spark, tmp_path):
-    tables_dir, calls = str(tmp_path / "tables"), tmp_path / "calls"
-    calls.mkdir()
-    # Invented records of three mothers twelve weeks pregnant on the run date.
+def made_up_tables(spark, folder, phones):
+    """Invented records of mothers twelve weeks pregnant on the run date, one per entry of ``phones``."""
     lmp = json.dumps({"code": {"coding": [{"system": "http://loinc.org", "code": "8665-2"}]}, "valueDateTime": "2023-11-07"})
     rows = [(f"o{n}", None, "https://a.example.org/fhir", f"p{n}", f"M-{n}", [json.dumps({"text": "Ibu"})],
              [json.dumps({"value": phone})], "North", "KAB_X", "true", "2024-01-29", [lmp], None, None, None)
-            for n, phone in enumerate(["081111", "082222, 083333", "none"])]
+            for n, phone in enumerate(phones)]
     for name, data, schema in (("observations", rows, schemas.OBSERVATIONS), ("conditions", [], schemas.CONDITIONS),
                                ("sent_status", [], schemas.LEDGER)):
-        spark.createDataFrame(data, schema).write.parquet(f"{tables_dir}/{name}.parquet")
-    folder = str(calls)
+        spark.createDataFrame(data, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def calls_in(folder):
+    return {f.name: len(f.read_text().splitlines()) for f in folder.iterdir() if f.name.isdigit()}
+
+
+def noting(folder, answer):
+    """A sender that leaves a line per call in a file named after the number."""
+    folder.mkdir()
+    folder = str(folder)
 
     def sender(message, key):
         with open(f"{folder}/{message['to_number']}", "a") as file:
             file.write(key + "\n")
-        return 500 if message["to_number"] == "6282222" else 200
+        return answer(message["to_number"], folder)
 
-    def run(how):
-        return sorted((r["identifier"], r["status"]) for r in daily_run.run_ledger(spark, tables_dir, S, how).collect())
+    return sender
 
-    first = run(sender)
+
+def statuses(ledger):
+    return sorted((r["identifier"], r["status"]) for r in ledger.collect())
+
+
+def test_a_rerun_sends_nothing_again(spark, tmp_path):
+    tables_dir = made_up_tables(spark, str(tmp_path / "tables"), ["081111", "082222, 083333", "none"])
+    sender = noting(tmp_path / "calls", lambda number, _: 500 if number == "6282222" else 200)
+    first = statuses(daily_run.run_ledger(spark, tables_dir, S, sender))
     assert first == [("M-0", "sent"), ("M-1", "sent"), ("M-2", "NA")]
-    assert run(sender) == first and run(None) == first
-    assert {f.name: len(f.read_text().splitlines()) for f in calls.iterdir()} == {"6281111": 1, "6282222": 1, "6283333": 1}
+    for again in (sender, None):
+        assert statuses(daily_run.run_ledger(spark, tables_dir, S, again)) == first
+    assert calls_in(tmp_path / "calls") == {"6281111": 1, "6282222": 1, "6283333": 1}
+
+
+def dies_once(number, folder):
+    """Kills its worker process at the third number, but only the first time."""
+    if number == "6283333" and not os.path.exists(f"{folder}/died"):
+        open(f"{folder}/died", "w").close()
+        os._exit(1)
+    return 200
+
+
+PHONES = ["081111", "082222", "083333", "084444"]
+
+
+def test_a_killed_run_goes_on_without_sending_twice(spark, tmp_path):
+    tables_dir = made_up_tables(spark, str(tmp_path / "tables"), PHONES)
+    sender = noting(tmp_path / "calls", dies_once)
+    with pytest.raises(Exception, match="crashed|exited|abort"):
+        daily_run.run_ledger(spark, tables_dir, S, sender)
+    with pytest.raises(ValueError, match="begun to send"):
+        daily_run.run_ledger(spark, tables_dir, S)
+    # Whether the call that was cut off reached the gateway is unknown, so it isn't repeated.
+    assert statuses(daily_run.run_ledger(spark, tables_dir, S, sender)) == [
+        ("M-0", "sent"), ("M-1", "sent"), ("M-2", "failed"), ("M-3", "sent")]
+    assert calls_in(tmp_path / "calls") == {f"62{p[1:]}": 1 for p in PHONES}
+
+
+def test_a_new_run_logs_what_a_killed_one_sent(spark, tmp_path):
+    tables_dir = made_up_tables(spark, str(tmp_path / "tables"), PHONES)
+    sender = noting(tmp_path / "calls", dies_once)
+    with pytest.raises(Exception, match="crashed|exited|abort"):
+        daily_run.run_ledger(spark, tables_dir, S, sender)
+    before = calls_in(tmp_path / "calls")
+    later = S.replace(run_ts=S.run_ts + timedelta(hours=2))
+    own = statuses(daily_run.run_ledger(spark, tables_dir, later, sender))
+    assert len(own) == len(PHONES) - len(before)
+    assert calls_in(tmp_path / "calls") == {f"62{p[1:]}": 1 for p in PHONES}
+    everyone = sinks.read_ledger(spark, daily_run.RunPaths.for_tables(spark, tables_dir, S).ledger)
+    assert statuses(everyone) == [("M-0", "sent"), ("M-1", "sent"), ("M-2", "failed"), ("M-3", "sent")]
+
+
+def test_a_failing_call_does_not_stop_the_others(spark, tmp_path):
+    tables_dir = made_up_tables(spark, str(tmp_path / "tables"), PHONES)
+    sender = noting(tmp_path / "calls", lambda number, _: {"6281111": 200, "6282222": 429, "6284444": 200}[number])
+    assert statuses(daily_run.run_ledger(spark, tables_dir, S, sender)) == [
+        ("M-0", "sent"), ("M-1", "failed"), ("M-2", "failed"), ("M-3", "sent")]
 
 
 def test_an_unfinished_version_is_never_read(spark, tmp_path):
