@@ -427,9 +427,8 @@ def ledger_recovery(spark: SparkSession, tables_dir: str,
 
 def observation_load(spark: SparkSession, tables_dir: str,
                      settings: RunSettings | None = None) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return loads.load_observations(spark, t.observations(), state_dir(spark, tables_dir, "observations"),
-                                   content_mark(spark, t.path("observations")), resolve(spark, settings))
+    return loads.load_new_files(spark, Tables(spark, tables_dir).path("observations"),
+                                state_dir(spark, tables_dir, "observations"), resolve(spark, settings))
 
 
 def outbox_dispatch(spark: SparkSession, tables_dir: str,

@@ -11,7 +11,7 @@ from carecadence.functions.contacts import mobile_parts
 from carecadence.functions.dates import parse_day, utc_date
 from carecadence.functions.json import json_scalar, json_text
 from carecadence.functions.text import normalised_name
-from carecadence.operators.readings import INTEGER_PATTERN, name_texts, telecom_values
+from carecadence.operators.readings import INTEGER_PATTERN, name_texts, reading_components, telecom_values
 from carecadence.settings import RunSettings
 
 QUALITY_CHECKS = [
@@ -81,7 +81,7 @@ def reading_values(obs: DataFrame, s: RunSettings, keep: Sequence[str] = ()) ->
         F.coalesce(top_ok, F.lit(False)).alias("ok"))
     top_wanted = F.coalesce((F.col("code_system") == F.lit(s.code_system)) & F.col("code").isin(codes),
                             F.lit(False))
-    readings = F.concat(F.transform(F.filter(F.coalesce(F.col("components"), F.array()), wanted), comp),
+    readings = F.concat(F.transform(F.filter(reading_components(s), wanted), comp),
                         F.when(top_wanted, F.array(top)).otherwise(F.array()))
     return (obs.select("observation_id", "last_updated", *keep, F.explode(readings).alias("r"))
                .select("observation_id", "last_updated", *keep, "r.*"))

@@ -10,6 +10,8 @@ fanned out over the row's name and telecom elements.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ PATIENT_COLUMNS = ["source", "patient_id", "identifier", "name", "telecom", "dis
 
 READING_COLUMNS = PATIENT_COLUMNS + ["last_mens_date", "last_visit_date", "gestational_age", "branch"]
 
+COMPONENT = ("code struct<coding: array<struct<system: string, code: string>>>, valueDateTime string, "
+             "valueQuantity struct<value: string>")
+
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -57,23 +62,43 @@ def rounded_weeks(text: Column) -> Column:
     return F.round(text.try_cast("decimal(38,9)"), 0).try_cast("long")
 
 
+def reading_components(s: RunSettings) -> Column:
+    """Components whose text names a reading code; only these are worth parsing.
+
+    A code could also be written with escapes, so components with any are kept.
+    """
+    def may_be_one(c):
+        return reduce(or_, [c.contains(text) for text in (*s.lmp_codes, *s.age_codes, "\\u")])
+
+    return F.filter(F.coalesce(F.col("components"), F.array()), may_be_one)
+
+
 def _component_readings(s: RunSettings) -> Column:
+    """Readings among the components, each of which is parsed once."""
     codes = list(s.lmp_codes) + list(s.age_codes)
 
+    def parse(c):
+        return F.struct(c.alias("text"), F.from_json(c, COMPONENT).alias("is"))
+
+    def value(c, parsed, path):
+        # An object or array also parses as text; so could a string that looks like one.
+        nested = parsed.startswith("{") | parsed.startswith("[")
+        return F.when(nested, json_scalar(c["text"], path)).otherwise(parsed)
+
     def wanted(c):
-        return ((json_scalar(c, "$.code.coding[0].system") == F.lit(s.code_system))
-                & json_scalar(c, "$.code.coding[0].code").isin(codes))
+        coding = F.get(c["is"]["code"]["coding"], F.lit(0))
+        return (coding["system"] == F.lit(s.code_system)) & coding["code"].isin(codes)
 
     def reading(c):
-        is_lmp = json_scalar(c, "$.code.coding[0].code").isin(list(s.lmp_codes))
+        is_lmp = F.get(c["is"]["code"]["coding"], F.lit(0))["code"].isin(list(s.lmp_codes))
         return F.struct(
             F.when(is_lmp, F.lit("component_lmp")).otherwise(F.lit("component_age")).alias("branch"),
-            F.when(is_lmp, json_scalar(c, "$.valueDateTime")).alias("lmp_text"),
-            F.when(~is_lmp, integer_weeks(json_scalar(c, "$.valueQuantity.value"))).alias("weeks"),
+            F.when(is_lmp, value(c, c["is"]["valueDateTime"], "$.valueDateTime")).alias("lmp_text"),
+            F.when(~is_lmp, integer_weeks(value(c, c["is"]["valueQuantity"]["value"], "$.valueQuantity.value"))).alias("weeks"),
         )
 
     allowed = F.col("active").isNull() | (F.col("active") == F.lit("true"))
-    picked = F.transform(F.filter(F.coalesce(F.col("components"), F.array()), wanted), reading)
+    picked = F.transform(F.filter(F.transform(reading_components(s), parse), wanted), reading)
     return F.when(allowed, picked).otherwise(F.array())
 
 
@@ -190,7 +215,7 @@ def strict_weeks_problems(obs: DataFrame, s: RunSettings) -> DataFrame:
         return ((json_scalar(c, "$.code.coding[0].system") == F.lit(s.code_system))
                 & json_scalar(c, "$.code.coding[0].code").isin(list(s.age_codes)))
 
-    values = F.transform(F.filter(F.coalesce(F.col("components"), F.array()), wanted),
+    values = F.transform(F.filter(reading_components(s), wanted),
                          lambda c: json_scalar(c, "$.valueQuantity.value"))
     v = rows.select("observation_id", F.explode(values).alias("weeks_text"))
     return (v.where(F.col("weeks_text").isNotNull() & ~F.col("weeks_text").rlike(INTEGER_PATTERN))

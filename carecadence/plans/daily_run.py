@@ -2,8 +2,10 @@
 
 Steps, each stored before the next reads it:
 
-1. the due list, computed against the ledger as it stood before this run
-   (the run's own batch is left out, so a restart sees the same list);
+1. the due list. New files of the observation export are first loaded into
+   the table of readings, of which only the recent visit days are then read.
+   The ledger counts as it stood before this run (the run's own batch is left
+   out, so a restart sees the same list);
 2. the outbox, one message per due mother, each with an idempotency key
    (template, identifier, day, attempt number);
 3. the gateway attempts. Each call is noted in a journal before and after it
@@ -28,6 +30,7 @@ from pyspark.sql import types as T
 from carecadence.operators import outreach
 from carecadence.operators.dispatch import deliver, offline_sender
 from carecadence.plans import due_list as due
+from carecadence.plans.observation_load import current_readings, load_new_files
 from carecadence.settings import RunSettings
 from carecadence.sources import sinks
 from carecadence.sources.schemas import LEDGER_COLUMNS
@@ -41,12 +44,14 @@ IMPORT_BATCH = "import"
 class RunPaths:
     ledger: str
     report: str
+    observations: str
     run: str
 
     @classmethod
     def for_tables(cls, spark: SparkSession, tables_dir: str, s: RunSettings) -> "RunPaths":
         return cls(ledger=state_dir(spark, tables_dir, "ledger"),
                    report=state_dir(spark, tables_dir, "report"),
+                   observations=state_dir(spark, tables_dir, "observations"),
                    run=state_dir(spark, tables_dir, "runs", s.run_key))
 
 
@@ -105,13 +110,20 @@ def mend_ledger(spark: SparkSession, paths: RunPaths, s: RunSettings) -> None:
         mark_done(spark, run + "/logged")
 
 
+def ledger_of_day(spark: SparkSession, paths: RunPaths, s: RunSettings) -> DataFrame:
+    """Ledger rows of the run date that other runs wrote; no other day's folders are opened."""
+    return sinks.read_ledger(spark, paths.ledger).where((F.col("batch") != s.run_key) & (F.col("send_date") == F.lit(s.as_of)))
+
+
 def stored_due_list(spark: SparkSession, tables: Tables, paths: RunPaths, s: RunSettings) -> DataFrame:
     ensure_ledger(spark, tables, paths)
     mend_ledger(spark, paths, s)
-    # Only the day's own rows count, and the date is a partition: other folders are not opened.
-    before = sinks.read_ledger(spark, paths.ledger).where((F.col("batch") != s.run_key) & (F.col("send_date") == F.lit(s.as_of)))
-    return _stored(spark, paths.run + "/due_list", lambda: due.due_list(
-        tables.observations(), tables.conditions(), before.select(*LEDGER_COLUMNS), s))
+
+    def build() -> DataFrame:
+        loaded = load_new_files(spark, tables.path("observations"), paths.observations, s)
+        return due.due_from_readings(current_readings(loaded), tables.conditions(), ledger_of_day(spark, paths, s), s).select(*due.DUE_COLUMNS)
+
+    return _stored(spark, paths.run + "/due_list", build)
 
 
 def stored_outbox(spark: SparkSession, due_rows: DataFrame, paths: RunPaths, s: RunSettings) -> DataFrame:

@@ -7,6 +7,8 @@ that an earlier load brought are left out, so exports may overlap and come in an
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from carecadence.functions.dates import parse_day
 from carecadence.operators.quality import quality_report, reading_values
 from carecadence.operators.readings import integer_weeks, rounded_weeks
 from carecadence.settings import RunSettings
-from carecadence.storage import exists
+from carecadence.sources import schemas
+from carecadence.storage import data_files, exists, mark_done
 
 RECORD = ["observation_id", "last_updated"]
 STORED = ["source", "patient_id", "identifier", "names", "telecoms", "district", "city", "active", "visit_date"]
@@ -35,15 +38,20 @@ def checked_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
             .withColumn("reason", reason))
 
 
-def _add(spark: SparkSession, rows: DataFrame, path: str, load: str, *partitions: str) -> None:
-    """Store the rows whose records no other load has stored in ``path``."""
-    named = rows.withColumn("load", F.lit(load))
+def _add(spark: SparkSession, rows: DataFrame, path: str, load: str, by_day: bool) -> None:
+    """Store the rows whose records no other load has stored in ``path``.
+
+    Where the table is partitioned by visit day, only the days in ``rows`` are compared and replaced.
+    """
+    named, keys = rows.withColumn("load", F.lit(load)), [*RECORD, *["visit_day"] * by_day]
     if exists(spark, path):
-        stored = spark.read.schema(named.schema).parquet(path).where(F.col("load") != load).select(*RECORD, *partitions).distinct()
-        same = [rows[c].eqNullSafe(stored[c]) for c in (*RECORD, *partitions)]
-        named = named.join(stored, same, "left_anti")
-    (named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions, "load").parquet(path))
+        stored = spark.read.schema(named.schema).parquet(path).where(F.col("load") != load)
+        if by_day:  # one value per calendar day
+            days = [r["visit_day"] for r in rows.select("visit_day").distinct().collect()]
+            stored = stored.where(F.col("visit_day").isin(days))
+        named = named.join(stored.select(*keys).distinct(), keys, "left_anti")
+    (named.select(*rows.columns, "load").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(*["visit_day"] * by_day, "load").parquet(path))
 
 
 def load_observations(spark: SparkSession, obs: DataFrame, folder: str, load: str, s: RunSettings) -> DataFrame:
@@ -53,13 +61,34 @@ def load_observations(spark: SparkSession, obs: DataFrame, folder: str, load: st
     """
     (quality_report(obs, s).withColumn("load", F.lit(load)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(f"{folder}/quality"))
-    checked = checked_readings(obs, s)
+    checked = checked_readings(obs, s).persist()  # parsed once for both tables
     _add(spark, checked.where(F.col("reason").isNotNull()).select(*RECORD, *STORED, "branch", "raw_value", "reason"),
-         f"{folder}/quarantine", load)
-    _add(spark, checked.where(F.col("reason").isNull()).select(*COLUMNS), f"{folder}/readings", load, "visit_day")
+         f"{folder}/quarantine", load, by_day=False)
+    _add(spark, checked.where(F.col("reason").isNull()).select(*COLUMNS), f"{folder}/readings", load, by_day=True)
+    checked.unpersist()
+    return stored_readings(spark, folder)
+
+
+def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable readings in ``folder``. Filters on ``visit_day`` choose the partitions to open."""
     return spark.read.parquet(f"{folder}/readings").select(*COLUMNS)
 
 
+def load_new_files(spark: SparkSession, export: str, folder: str, s: RunSettings) -> DataFrame:
+    """Load the files of the observation export that ``folder`` doesn't have yet; returns all usable readings.
+
+    A file counts as new when it was added or replaced. It is marked once its readings are
+    stored, so a load that was cut off is repeated.
+    """
+    new = {path: mark for path, mark in data_files(spark, export).items() if not exists(spark, f"{folder}/loaded/{mark}")}
+    if new:
+        load = hashlib.sha1(" ".join(sorted(new.values())).encode()).hexdigest()[:16]
+        load_observations(spark, spark.read.schema(schemas.OBSERVATIONS).parquet(*new), folder, load, s)
+        for mark in new.values():
+            mark_done(spark, f"{folder}/loaded/{mark}")
+    return stored_readings(spark, folder)
+
+
 def current_readings(loaded: DataFrame) -> DataFrame:
     """Loaded readings of records that count as active, as the due list takes them."""
     from_component = F.col("branch").startswith("component")

@@ -76,6 +76,13 @@ def content_mark(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(f"{whole.getLength()} {whole.getFileCount()} {times}".encode()).hexdigest()[:16]
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files at ``path``, a file or a folder, each with a short name for its content's state."""
+    p, fs = _on_file_system(spark, path)
+    return {f.getPath().toString(): hashlib.sha1(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}".encode()).hexdigest()[:16]
+            for f in fs.listStatus(p) if f.isFile() and not f.getPath().getName().startswith(("_", "."))}
+
+
 def mark_done(spark: SparkSession, path: str) -> None:
     """Leave an empty file that says a step is complete."""
     p, fs = _on_file_system(spark, path)

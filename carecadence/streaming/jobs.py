@@ -15,13 +15,19 @@ large key spaces configure the RocksDB state store provider.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from carecadence.operators.outcomes import OUTCOME_KEYS
 from carecadence.sources import schemas
-from carecadence.storage import exists, state_dir
+from carecadence.storage import state_dir
+from carecadence.streaming.least_time import LeastTime
+
+#: Days for which once-a-day suppression remembers a key that nothing changes.
+SUPPRESSION_DAYS = 90
 
 
 def source(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -57,23 +63,28 @@ def write_epoch(path: str):
     return write
 
 
-def write_new_keys(path: str, keys: list[str]):
-    """``foreachBatch`` body: write only rows whose key no earlier batch has written."""
-    replace = write_epoch(path)
+@contextmanager
+def expiring_state(spark: SparkSession):
+    """For streams started inside: state in RocksDB, which expiry needs, and no batches without rows.
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if epoch_id and exists(spark, path):
-            earlier = spark.read.parquet(path).where(F.col("epoch") < epoch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
-            batch = batch.join(earlier, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
-        replace(batch, epoch_id)
-
-    return write
-
-
-def run_until_caught_up(stream: DataFrame, checkpoint: str, table: str, mode: str = "update", write=None) -> None:
+    Expiry makes Spark ask for such batches again and again, so a stream would never be caught up.
+    """
+    wanted = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def run_until_caught_up(stream: DataFrame, checkpoint: str, table: str, mode: str = "update") -> None:
     """Process every available file, then stop; a later call resumes from the checkpoint."""
-    q = (stream.writeStream.outputMode(mode).foreachBatch(write or write_epoch(table))
+    q = (stream.writeStream.outputMode(mode).foreachBatch(write_epoch(table))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -96,18 +107,21 @@ def _table_path(tables_dir: str, name: str) -> str:
 
 # ---------------------------------------------------------------- ledger streams
 def send_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Once-a-day suppression: each (identifier, template, local day) is written once, when it first comes.
+    """Once-a-day suppression: one row per (identifier, template, local day) with its least timestamp.
 
-    ``first_seen`` is its earliest timestamp by then; rows that arrive later change nothing.
+    The least time of a key is kept as state for ``SUPPRESSION_DAYS`` after its last change. A
+    batch writes only keys that are new or that an earlier row has reached, and reads no results.
     """
     checkpoint, table = _paths(spark, tables_dir, "send_suppression")
-    ledger = source(spark, _table_path(tables_dir, "sent_status"), schemas.LEDGER)
-    keyed = (ledger.withColumn("send_date", F.to_date("timestamp"))
-             .groupBy("identifier", "template", "send_date")
-             .agg(F.min("timestamp").alias("first_seen")))
-    keys = ["identifier", "template", "send_date"]
-    run_until_caught_up(keyed, checkpoint, table, write=write_new_keys(table, keys))
-    return spark.read.parquet(table).select(*keys, "first_seen")
+    keys = {"identifier": "string", "template": "string", "send_date": "date"}
+    handled = (source(spark, _table_path(tables_dir, "sent_status"), schemas.LEDGER)
+               .select("identifier", "template", F.to_date("timestamp").alias("send_date"), "timestamp"))
+    firsts = handled.groupBy(*keys).transformWithStateInPandas(
+        LeastTime(list(keys), SUPPRESSION_DAYS * 86_400_000), ", ".join(f"{k} {t}" for k, t in keys.items()) + ", first_seen timestamp_ntz",
+        "update", "processingTime")
+    with expiring_state(spark):
+        run_until_caught_up(firsts, checkpoint, table)
+    return spark.read.parquet(table).groupBy(*keys).agg(F.min("first_seen").alias("first_seen"))
 
 
 def ledger_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from carecadence.operators import followup, ledger
 from carecadence.plans import due_list as due
-from carecadence.plans import observation_load, recovery
+from carecadence.plans import daily_run, observation_load, recovery
 from carecadence.sources import schemas, sinks
 from carecadence.sources.tables import Tables
 from tests.test_due_list_cases import S, _condition, comp_lmp, comp_weeks, obs_row
@@ -90,6 +90,46 @@ def test_overlapping_loads_in_any_order_give_one_table(spark, sf_tiny, tmp_path)
     assert sorted(map(str, from_table.drop("as_of").collect())) == sorted(map(str, expected))
 
 
+def opened_partitions(df):
+    """The partition filters of each file scan in the plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.split("PartitionFilters: [")[1].split("], PushedFilters")[0] for line in plan.splitlines() if "PartitionFilters: [" in line]
+
+
+def test_the_day_opens_only_recent_visits_and_its_own_sends(spark, tmp_path):
+    obs, conditions, sent = tables(spark, [obs_row("M-1", [comp_lmp("2023-11-07")])], [_condition("X", "0833")],
+                                   [("p", "M-9", "n", "0822", S.template_id, "sent", datetime(2024, 1, 29, 1))])
+    obs.write.parquet(str(tmp_path / "observations.parquet"))
+    conditions.write.parquet(str(tmp_path / "conditions.parquet"))
+    sent.write.parquet(str(tmp_path / "sent_status.parquet"))
+    t = Tables(spark, str(tmp_path))
+    paths = daily_run.RunPaths.for_tables(spark, str(tmp_path), S)
+    assert [r["identifier"] for r in daily_run.stored_due_list(spark, t, paths, S).collect()] == ["M-1"]
+    loaded = observation_load.current_readings(observation_load.stored_readings(spark, paths.observations))
+    ledger = daily_run.ledger_of_day(spark, paths, S)
+    filters = " ".join(opened_partitions(due.due_from_readings(loaded, t.conditions(), ledger, S)))
+    assert "(visit_day#" in filters and "> 2024-01-22" in filters and "isnotnull(send_date#" in filters
+
+
+def test_only_new_export_files_are_loaded(spark, tmp_path):
+    export, folder = str(tmp_path / "observations.parquet"), str(tmp_path / "loaded")
+
+    def record(name, visit):
+        row = list(obs_row(name, [comp_lmp("2023-11-07")], visit=visit))
+        row[0], row[1] = name, datetime(2024, 1, 30)
+        return tuple(row)
+
+    def deliver(*rows):
+        tables(spark, rows)[0].coalesce(1).write.mode("append").parquet(export)
+        return sorted(r["identifier"] for r in observation_load.load_new_files(spark, export, folder, S).collect())
+
+    assert deliver(record("M-1", "2024-01-25"), record("M-2", "unknown")) == ["M-1"]
+    assert deliver(record("M-1", "2024-01-25"), record("M-3", "2024-01-26")) == ["M-1", "M-3"]
+    assert len(observation_load.load_new_files(spark, export, folder, S).collect()) == 2
+    assert spark.read.parquet(f"{folder}/quality").where("problem = 'unparseable' and field = 'visit_date'").agg({"row_count": "sum"}).first()[0] == 1
+    assert spark.read.parquet(f"{folder}/quarantine").count() == 1
+
+
 @pytest.mark.parametrize("weeks,loaded", [(27, True), ("27", True), (27.5, False), (None, False)])
 def test_weeks_are_loaded_only_when_whole(spark, tmp_path, weeks, loaded):
     obs = tables(spark, [obs_row("M-1", [comp_weeks(weeks)])])[0].fillna({"observation_id": "o"})

@@ -1,11 +1,13 @@
 """Idempotent sinks, streams equal to their batch jobs, and plan shape."""
 
 from collections import Counter
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from carecadence import jobs
 from carecadence.operators import identity, outcomes
+from carecadence.sources import schemas
 from carecadence.sources.tables import Tables
 
 
@@ -55,6 +57,20 @@ def test_streams_equal_batch_jobs(spark, sf_tiny):
         ["observation_id", "last_updated"]).count()
 
 
+def test_suppression_takes_the_least_time_however_late_it_comes(spark, tmp_path):
+    tables_dir = str(tmp_path)
+
+    def arrive(*rows):
+        spark.createDataFrame([("p", i, "n", "1", "t", "sent", at) for i, at in rows], schemas.LEDGER).coalesce(1).write.mode(
+            "append").parquet(tables_dir + "/sent_status.parquet")
+        return sorted(tuple(r) for r in jobs.send_suppression_stream(spark, tables_dir).collect())
+
+    day, noon, eight = date(2024, 1, 29), datetime(2024, 1, 29, 12), datetime(2024, 1, 29, 8)
+    assert arrive(("a", noon), ("None", noon)) == [("None", "t", day, noon), ("a", "t", day, noon)]
+    assert arrive(("b", datetime(2024, 2, 9)), ("a", eight), ("a", noon)) == [
+        ("None", "t", day, noon), ("a", "t", day, eight), ("b", "t", date(2024, 2, 9), datetime(2024, 2, 9))]
+
+
 def test_gateway_stream_counts_fetches(spark, sf_tiny):
     entries = jobs.gateway_log_entries(spark, sf_tiny)
     expected = {r["broadcast_id"]: r["n"] for r in
