@@ -24,7 +24,7 @@ from carecadence.operators import (
     quality,
     readings,
 )
-from carecadence.plans import daily_run, recovery
+from carecadence.plans import daily_run, recovery, replay
 from carecadence.plans import due_list as due
 from carecadence.plans import observation_load as loads
 from carecadence.settings import RunSettings, resolve
@@ -436,6 +436,18 @@ def outbox_dispatch(spark: SparkSession, tables_dir: str,
     return daily_run.outbox_dispatch(spark, tables_dir, resolve(spark, settings))
 
 
+def reminders_lost_to_late_records(spark: SparkSession, tables_dir: str,
+                                   settings: RunSettings | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return replay.lost_to_late_records(t.observations(), t.conditions(), resolve(spark, settings))
+
+
+def reminder_volume_forecast(spark: SparkSession, tables_dir: str,
+                             settings: RunSettings | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return replay.reminder_volume_forecast(t.observations(), t.conditions(), resolve(spark, settings))
+
+
 # ------------------------------------------------------------------ streaming
 def send_suppression_stream(spark: SparkSession, tables_dir: str,
                             settings: RunSettings | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def first_of_each(readings: DataFrame, *keys: str) -> DataFrame:
 
 
 def best_reading(parsed: DataFrame, s: RunSettings, start=None, end=None, step: int = 1,
-                 seen: bool = False, owner: str = "identifier") -> DataFrame:
+                 since: Column | None = None, owner: str = "identifier") -> DataFrame:
     """Each mother's single best reading on every run date, kept only when its stage is valid.
 
     Mothers are told apart by ``owner`` (all NULLs form one group). Ranking
@@ -74,7 +74,7 @@ def best_reading(parsed: DataFrame, s: RunSettings, start=None, end=None, step:
     only these are repeated per date.
     """
     start, end = start or s.as_of, end or s.as_of
-    spans = readings_by_span(parsed, s, start, end, step, seen)
+    spans = readings_by_span(parsed, s, start, end, step, since)
     top = on_each_run(first_of_each(spans, owner, "first_run", "last_run"), start, step)
     if end > start:
         top = first_of_each(top, "as_of", owner)

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecadence.functions.dates import utc_date
+from carecadence.functions.dates import local_date, utc_date
 from carecadence.functions.json import json_scalar
 from carecadence.operators.readings import day_span
 from carecadence.settings import RunSettings
@@ -17,14 +17,16 @@ def _utc_midnight(day: date) -> datetime:
     return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
 
 
-def closing_matches_by_day(conditions: DataFrame, s: RunSettings, start=None, end=None) -> DataFrame:
+def closing_matches_by_day(conditions: DataFrame, s: RunSettings, start=None, end=None, replay: bool = False) -> DataFrame:
     """(as_of, identifier, telecom) per condition row x closing coding x telecom element x run date.
 
     A coding closes the pregnancy when its ``$.code`` is exactly one of the
     closing codes, in any code system, and the condition was updated (UTC
     date) after ``as_of - lookback``. A condition without telecom elements
-    yields nothing, even when it has an identifier.
+    yields nothing, even when it has an identifier. With ``replay``, a condition
+    counts only from the local day on which it was stored.
     """
+    since = local_date("last_updated", s.tz) if replay else None
     start = start or s.as_of
     end = end or s.as_of
     lookback = 7 * s.lookback_weeks
@@ -36,7 +38,7 @@ def closing_matches_by_day(conditions: DataFrame, s: RunSettings, start=None, en
     return (conditions
             .where(F.col("last_updated") >= F.lit(_utc_midnight(start - timedelta(days=lookback - 1))))
             .select("identifier", "telecoms",
-                    day_span(F.date_add(updated, lookback - 1), start, end).alias("_days"),
+                    day_span(F.date_add(updated, lookback - 1), start, end, since).alias("_days"),
                     F.explode(closing).alias("_coding"))
             .select(F.explode("_days").alias("as_of"), "identifier", "telecoms")
             .select("as_of", "identifier",

@@ -21,7 +21,7 @@ def _whole_pregnancy(s: RunSettings) -> RunSettings:
 
 def lost_to_follow_up(obs: DataFrame, conditions: DataFrame, s: RunSettings) -> DataFrame:
     """Pregnant mothers whose latest visit is longer ago than their stage allows on T."""
-    best = (cadence.best_reading(parsed_readings(obs, s), _whole_pregnancy(s), seen=True)
+    best = (cadence.best_reading(parsed_readings(obs, s), _whole_pregnancy(s), since=F.col("visit_day"))
             .where(F.col("identifier").isNotNull()))
     closing = exclusions.match_keys(exclusions.closing_matches_by_day(conditions, s), "identifier", "telecom")
     visit = parse_day("visit_date")
@@ -38,7 +38,7 @@ def lost_to_follow_up(obs: DataFrame, conditions: DataFrame, s: RunSettings) ->
 def stage_transitions(obs: DataFrame, s: RunSettings) -> DataFrame:
     """Mothers per stage at the start and end of each week, and how many of them had a visit in it."""
     start, end = s.backfill_start, s.backfill_end
-    stages = (cadence.best_reading(parsed_readings(obs, s), _whole_pregnancy(s), start, end, step=7, seen=True)
+    stages = (cadence.best_reading(parsed_readings(obs, s), _whole_pregnancy(s), start, end, step=7, since=F.col("visit_day"))
               .where(F.col("identifier").isNotNull())
               .select("identifier", F.col("as_of").alias("week_end"), F.col("trimester").alias("to_stage")))
     w = Window.partitionBy("identifier").orderBy("week_end")

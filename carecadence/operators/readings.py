@@ -115,14 +115,15 @@ def _top_level_reading(s: RunSettings) -> Column:
     return F.when(F.coalesce(wanted, F.lit(False)), F.array(one)).otherwise(F.array())
 
 
-def day_span(first: Column, start, end) -> Column:
-    """Run dates from ``start`` to ``end`` for which a value dated ``first`` counts.
+def day_span(last: Column, start, end, since: Column | None = None) -> Column:
+    """Run dates from ``start`` to ``end`` on which a value counts that does so until ``last``.
 
-    A row counts on day T when ``first >= T``; the result is the (possibly
-    empty) array of those days, so one scan serves a whole range of days.
+    With ``since`` it counts from that day on. The result is the (possibly empty) array of
+    those days, so one scan serves a whole range of days.
     """
-    last = F.least(F.lit(end), first)
-    return F.when(last >= F.lit(start), F.sequence(F.lit(start), last)).otherwise(F.array().cast("array<date>"))
+    first = F.lit(start) if since is None else F.greatest(F.lit(start), since)
+    last = F.least(F.lit(end), last)
+    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
 
 
 def parsed_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
@@ -134,7 +135,7 @@ def parsed_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
     rows = obs.where(F.col("active").isNull() | (F.col("active") == F.lit("true")))
     readings = F.concat(_component_readings(s), _top_level_reading(s))
     is_lmp = F.col("branch").endswith("_lmp")
-    return (rows.select("source", "patient_id", "identifier", "names", "telecoms", "district", "city",
+    return (rows.select("last_updated", "source", "patient_id", "identifier", "names", "telecoms", "district", "city",
                         "visit_date", parse_day("visit_date").alias("visit_day"), F.explode(readings).alias("r"))
                 .select("*", "r.*")
                 .withColumn("lmp", parse_day("lmp_text"))
@@ -143,19 +144,19 @@ def parsed_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
 
 
 def readings_by_span(parsed: DataFrame, s: RunSettings, start=None, end=None, step: int = 1,
-                     seen: bool = False) -> DataFrame:
+                     since: Column | None = None) -> DataFrame:
     """Readings with the runs they count in, from ``first_run`` to ``last_run``.
 
     Run 0 is on ``start`` and one follows every ``step`` days until ``end``. A reading counts on
     T when its visit falls after ``T - visit_weeks`` and an LMP after ``T - lookback_weeks``; with
-    ``seen``, also only once the visit has taken place. ``gestational_age`` is as of ``start``.
+    ``since``, only from that day on. ``gestational_age`` is as of ``start``.
     """
     start, end = start or s.as_of, end or s.as_of
     is_lmp = F.col("branch").endswith("_lmp")
     day, visit, lmp = F.lit(start), F.col("visit_day"), F.col("lmp")
     until = F.date_add(visit, 7 * s.visit_weeks - 1)
     until = F.when(is_lmp, F.least(until, F.date_add(lmp, 7 * s.lookback_weeks - 1))).otherwise(until)
-    first = F.ceil(F.greatest(F.datediff(visit, day), F.lit(0)) / step).cast("int") if seen else F.lit(0)
+    first = F.lit(0) if since is None else F.ceil(F.greatest(F.datediff(since, day), F.lit(0)) / step).cast("int")
     last = F.floor(F.datediff(F.least(until, F.lit(end)), day) / step).cast("int")
     r = (parsed.where((visit > F.lit(start - timedelta(days=7 * s.visit_weeks))) & (~is_lmp | lmp.isNotNull()))
                .withColumn("first_run", first).withColumn("last_run", last)

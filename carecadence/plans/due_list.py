@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecadence.operators import cadence, exclusions, readings
@@ -21,14 +21,16 @@ def best_readings(obs: DataFrame, s: RunSettings) -> DataFrame:
 
 
 def due_from_readings(parsed: DataFrame, conditions: DataFrame, ledger: DataFrame, s: RunSettings,
-                      start=None, end=None, skip_contacted: bool = False, owner: str = "identifier") -> DataFrame:
+                      start=None, end=None, skip_contacted: bool = False, owner: str = "identifier",
+                      since: Column | None = None) -> DataFrame:
     """The due list of every run date from ``start`` to ``end`` (default: T alone), tagged ``as_of``.
 
     One lazy plan whatever the number of days, with a single scan of each table. ``parsed`` comes
-    from the export or from the table of loaded readings.
+    from the export or from the table of loaded readings. With ``since``, past days are replayed:
+    a reading counts from that day on, and a condition from the day it was stored.
     """
-    due = cadence.due_by_rule(cadence.best_reading(parsed, s, start, end, owner=owner), s)
-    closing = exclusions.closing_matches_by_day(conditions, s, start, end)
+    due = cadence.due_by_rule(cadence.best_reading(parsed, s, start, end, since=since, owner=owner), s)
+    closing = exclusions.closing_matches_by_day(conditions, s, start, end, replay=since is not None)
     keys = exclusions.match_keys(closing, "identifier", "telecom")
     if not skip_contacted:
         contacted = exclusions.contacted_by_day(ledger, s, start, end)

@@ -53,6 +53,9 @@ class RunSettings:
     late_days: int = 7
     disagreement_weeks: int = 4
     model_cutoff: date = date(2024, 3, 1)
+    forecast_cutoff: date = date(2024, 3, 3)
+    forecast_days: int = 28
+    forecast_weeks: int = 4
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     # ---------------------------------------------------------------- derived
