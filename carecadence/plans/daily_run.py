@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from carecadence.operators import outreach
 from carecadence.operators.dispatch import deliver, offline_sender
 from carecadence.plans import due_list as due
+from carecadence.plans import recovery
 from carecadence.plans.observation_load import current_readings, load_new_files
 from carecadence.settings import RunSettings
 from carecadence.sources import sinks
@@ -174,8 +175,10 @@ def run_ledger(spark: SparkSession, tables_dir: str, s: RunSettings, sender=None
     tables = Tables(spark, tables_dir)
     paths = RunPaths.for_tables(spark, tables_dir, s)
     resolved = run_outcomes(spark, tables, paths, s, sender)
-    sinks.append_ledger(outreach.ledger_rows(resolved, s), paths.ledger, s.run_key)
-    mark_done(spark, paths.run + "/logged")
+    if not exists(spark, paths.run + "/complete"):  # a complete run's rows may have been merged with others
+        sinks.append_ledger(outreach.ledger_rows(resolved, s), paths.ledger, s.run_key)
+        mark_done(spark, paths.run + "/logged")
+        mark_done(spark, paths.run + "/complete")
     return sinks.read_ledger(spark, paths.ledger).where(F.col("batch") == F.lit(s.run_key))
 
 
@@ -209,6 +212,18 @@ def report_after_append(spark: SparkSession, tables_dir: str, s: RunSettings) ->
     return sinks.read_report(spark, paths.report).select(*sinks.REPORT_COLUMNS)
 
 
+def merge_past_runs(spark: SparkSession, tables_dir: str, s: RunSettings) -> DataFrame:
+    """Merge the ledger's files of all runs before the run date, to keep its scans fast; returns the ledger.
+
+    Runs that stopped before their end are logged first. Run it once in a while, with no daily run under way.
+    """
+    paths = RunPaths.for_tables(spark, tables_dir, s)
+    mend_ledger(spark, paths, s)
+    unfinished = [key for key in children(spark, paths.run.rpartition("/")[0])
+                  if not exists(spark, f"{paths.run.rpartition('/')[0]}/{key}/complete")]
+    return sinks.merge_ledger(spark, paths.ledger, s.as_of, [IMPORT_BATCH, recovery.BATCH, *unfinished])
+
+
 def compacted_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = state_dir(spark, tables_dir, "ledger_compacted")
     tables = Tables(spark, tables_dir)

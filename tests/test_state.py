@@ -1,6 +1,6 @@
 """State that survives failures, restarts and new exports; identity chains; JSON text."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from carecadence.functions.json import json_text
 from carecadence.operators.components import connected_components
 from carecadence.plans import daily_run
 from carecadence.settings import RunSettings
-from carecadence.sources import sinks
+from carecadence.sources import schemas, sinks
 from carecadence.sources.tables import Tables
 from carecadence.storage import state_dir
 
@@ -20,7 +20,7 @@ def test_failed_import_is_repeated_and_new_rows_arrive(spark, sf_tiny, tmp_path,
     export = f"{tables_dir}/sent_status.parquet"
     spark.read.parquet(f"{sf_tiny}/sent_status.parquet").write.parquet(export)
     tables = Tables(spark, tables_dir)
-    paths = daily_run.RunPaths(str(tmp_path / "ledger"), str(tmp_path / "report"), str(tmp_path / "run"))
+    paths = daily_run.RunPaths(str(tmp_path / "ledger"), str(tmp_path / "report"), str(tmp_path / "observations"), str(tmp_path / "run"))
     with monkeypatch.context() as m:
         def fail_midway(rows, path, batch):
             append(rows.limit(5), path, batch)
@@ -68,3 +68,28 @@ def test_local_date_in_a_named_zone(spark):
     at = spark.sql("select timestamp'2024-01-28 17:30:00Z' as t")
     assert at.select(local_date("t", "Asia/Jakarta"), local_date(F.col("t"), "America/New_York")).first()[:] == (
         date(2024, 1, 29), date(2024, 1, 28))
+
+
+def test_merged_runs_are_read_and_replaced_as_before(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+
+    def rows(*names, day=28):
+        return spark.createDataFrame([(n, n, n, "1", "t", "sent", datetime(2024, 1, day, 8)) for n in names], schemas.LEDGER)
+
+    def found(df):
+        return sorted((r["id"], r["batch"], r["send_date"].day) for r in df.collect())
+
+    for batch, names in (("import", "ab"), ("run-1", "cd"), ("run-2", "e")):
+        sinks.append_ledger(rows(*names), path, batch)
+    sinks.append_ledger(rows("f", day=29), path, "run-3")
+    reading = sinks.read_ledger(spark, path)
+    before = found(reading)
+    merged = sinks.merge_ledger(spark, path, date(2024, 1, 29), ["import"])
+    assert found(merged) == found(reading) == before
+    folders = [p for p in (tmp_path / "ledger_versions").glob("*/send_date=*/batch=*")]
+    assert sorted(p.name for p in folders) == ["batch=import", "batch=merged", "batch=run-3"]
+    sinks.append_ledger(rows("a"), path, "import")
+    sinks.append_ledger(rows("g", day=30), path, "run-4")
+    now = found(sinks.read_ledger(spark, path))
+    assert now == sorted({*before, ("g", "run-4", 30)} - {("b", "import", 28)})
+    assert found(sinks.merge_ledger(spark, path, date(2024, 1, 31))) == now
