@@ -50,7 +50,10 @@ def _add(spark: SparkSession, rows: DataFrame, path: str, load: str, by_day: boo
             days = [r["visit_day"] for r in rows.select("visit_day").distinct().collect()]
             stored = stored.where(F.col("visit_day").isin(days))
         named = named.join(stored.select(*keys).distinct(), keys, "left_anti")
-    (named.select(*rows.columns, "load").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    named = named.select(*rows.columns, "load")
+    if by_day:  # a day's rows go to the same tasks, as many as its size needs, so files stay few
+        named = named.hint("rebalance", F.col("visit_day"))
+    (named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(*["visit_day"] * by_day, "load").parquet(path))
 
 
