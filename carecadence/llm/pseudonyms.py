@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from carecadence.llm.common import col, whole_row
 
 ROUNDS = 10
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Never tried from within a run of letters or digits, so long runs take no longer than other text.
+EMAIL = r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 #: Numbers written the North American way. Area codes aren't checked: a mistyped number is still personal.
 AMERICAN = r"(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|(?<!\d\.)[1-9]\d{9}(?!\.\d))"
