@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecadence.llm.common import col, whole_row
+from carecadence.llm.common import col, shared_folder, whole_row
+
+#: Up to so many sources, their rates (about 700 bytes each) go to every task; beyond, rows are shuffled to them.
+MOST_SENT = 20_000
 
 
 def tempered_targets(docs: DataFrame, source: str, size: Column, power: float = 0.5) -> DataFrame:
@@ -32,6 +35,10 @@ def repetition_rates(docs: DataFrame, targets: DataFrame, source: str, size: Col
     wanted = targets.select(F.col("source").alias("wanted"), F.greatest("weight", F.lit(0.0)).alias("weight"))
     each = sizes.join(wanted, sizes["source"].eqNullSafe(wanted["wanted"]), "left").select(
         "source", "total", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    # One row per source, read several times from here on.
+    path = shared_folder(docs.sparkSession, "source-sizes")
+    each.write.parquet(path)
+    each = docs.sparkSession.read.schema(each.schema).parquet(path)
     # Two numbers; shares count only sources that have something to repeat.
     whole = each.agg(F.sum("total"), F.sum(F.when(F.col("total") > 0, F.col("weight")))).first()
     scale = growth * whole[0] / whole[1] if whole[0] and whole[1] else 0.0
@@ -70,6 +77,8 @@ def repeat_documents(docs: DataFrame, rates: DataFrame, source: str, keys: list[
     parts = F.greatest(F.ceil(F.col("rate") / _MEAN), F.lit(1)).cast("int")
     tables = rates.select(F.col("source").alias("wanted"), parts.alias("parts"),
                           _cumulated(F.col("rate") / parts).alias("cumulated"))
+    if rates.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        tables = F.broadcast(tables)
     key = F.xxhash64(F.lit(seed), *[col(k) for k in keys])
     rows = docs.select(whole_row(docs), key.alias("key"), col(source).alias("source"))
     rows = rows.join(tables, rows["source"].eqNullSafe(tables["wanted"]))
