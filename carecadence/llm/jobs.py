@@ -68,8 +68,9 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "document.doc_id", *[count(k) for k in secret_scan.BASE_KINDS],
         F.sha2(secret_scan.span_list(F.col("spans"), secret_scan.BASE_KINDS), 256).alias("base_sha256"),
-        secret_scan.span_list(F.col("spans")).alias("spans"), F.size(F.filter("values", lambda v: v["live"])).cast("long").alias("n_live"),
-        secret_scan.count_list(F.col("spans"), F.col("values")).alias("repositories_owners"))
+        secret_scan.span_list(F.col("spans")).alias("spans"),
+        secret_scan.count_live(F.col("values")).cast("long").alias("n_live"),
+        secret_scan.count_list(F.col("values")).alias("repositories_owners"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ PLACEHOLDER = (r"(?i)^(?:(.)\1*|your[a-z_.-]*|change[_.-]?(?:me|it|this)|passwor
                r"example|placeholder|redacted|undefined|required|optional|string)[.]*$")
 #: Texts that share four fifths of their word triples meet in one of the bands 98 times in 100, a tenth once in 1,000.
 BANDS, BAND_ROWS, SAMPLE = 8, 4, 128
+SUM_BLOCK = 128
 
 
 def with_candidates(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -70,15 +71,39 @@ def with_candidates(df: DataFrame, text: str, name: str) -> DataFrame:
                       F.sort_array(F.flatten(F.array_compact(F.array(*spans)))).alias(name)))
 
 
+def _ends(found: str, gaps: str) -> Column:
+    """Where each match ends: running sums over the lengths of matches and gaps.
+
+    Sums are collected block by block, since appending to a list copies it. So the time
+    for a text of very many matches grows hardly faster than their number.
+    """
+    def add(ends: Column, step: Column) -> Column:
+        return F.concat(ends, F.array(F.element_at(ends, -1) + step))
+
+    def sums(steps: Column) -> Column:
+        def block(done: Column, first: Column) -> Column:
+            before = F.element_at(F.element_at(done, -1), -1)
+            return F.concat(done, F.array(F.aggregate(
+                F.slice(steps, first, SUM_BLOCK), F.array(before), add, lambda ends: F.slice(ends, 2, SUM_BLOCK))))
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(SUM_BLOCK))
+        return F.aggregate(firsts, F.array(F.array(F.lit(0))), block,
+                           lambda done: F.flatten(F.slice(done, 2, 1 << 30)))
+
+    steps = F.zip_with(found, gaps, lambda match, gap: F.coalesce(F.length(match), F.lit(0)) + gap)
+    # Inside a lambda the steps are worked out once, not once per block.
+    return F.transform(F.array(steps), sums)[0]
+
+
 def _spans(kind: Kind, rank: int, found: str, gaps: str) -> Column:
-    def span(match: Column, i: Column) -> Column:
-        start = (F.aggregate(F.slice(gaps, 1, i + 1), F.lit(0), lambda a, n: a + n)
-                 + F.aggregate(F.slice(found, 1, i), F.lit(0), lambda a, m: a + F.length(m)))
+    def span(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, kind.pattern, kind.group) if kind.group else match
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"),
+        return F.struct((end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), value.alias("value"))
 
-    return F.filter(F.transform(found, span), lambda s: F.length(s["value"]) >= kind.least_chars)
+    # The text after the last match has an end too, but no match: its value is null and goes.
+    return F.when(F.col(found).isNotNull(), F.filter(
+        F.zip_with(found, _ends(found, gaps), span), lambda s: F.length(s["value"]) >= kind.least_chars))
 
 
 def looks_random(value: Column) -> Column:
@@ -145,16 +170,15 @@ def _independent(held: DataFrame, holder: str, name: str) -> DataFrame:
     """Per candidate hash, the number of holders that don't just repost each other's documents.
 
     A holder with a document of its own counts. A document of several holders adds one
-    only if none of them counts already.
+    only if none of them counts already. There is one row per value, document and holder
+    throughout, so a document that very many repost needs no more memory than others.
     """
-    sets = (held.groupBy("value_hash", "original").agg(F.sort_array(F.collect_set(F.struct(holder))).alias("holders"))
-                .select("value_hash", "holders").distinct())
-    each = sets.select("value_hash", "holders", F.explode("holders").alias("holder"))
-    counted = F.max(F.size("holders") == 1).over(Window.partitionBy("value_hash", "holder"))
-    documents = (each.withColumn("counted", counted).groupBy("value_hash", "holders")
-                     .agg(F.max("counted").alias("counted"), F.min("holder").alias("first")))
-    new = F.when((F.size("holders") == 1) | ~F.col("counted"), F.col("first"))
-    return documents.groupBy("value_hash").agg(F.count_distinct(new).alias(name))
+    rows = held.select("value_hash", "original", F.struct(holder).alias("holder")).distinct()
+    documents = rows.groupBy("value_hash", "original").agg(F.count(F.lit(1)).alias("n"), F.min("holder").alias("holder"))
+    own = documents.where("n = 1").select("value_hash", "holder").distinct()
+    known = rows.join(own, ["value_hash", "holder"], "left_semi").select("value_hash", "original").distinct()
+    shared = documents.where("n > 1").join(known, ["value_hash", "original"], "left_anti").select("value_hash", "holder")
+    return own.unionByName(shared.distinct()).groupBy("value_hash").agg(F.count(F.lit(1)).alias(name))
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -168,8 +192,13 @@ def ownership(found: DataFrame) -> DataFrame:
                  .select("text_key", "repository", "owner", F.col("s.value_hash").alias("value_hash"),
                          F.col("s.possible").alias("possible")).distinct())
     held = (each.join(_originals(found), "text_key", "left")
-                .withColumn("original", F.coalesce("original", "text_key")))
-    return (each.groupBy("value_hash").agg(F.max("possible").alias("possible"))
+                .select("value_hash", "possible", F.coalesce("original", "text_key").alias("original"),
+                        "repository", "owner").distinct())
+    # Several counts follow, each over the same rows.
+    path = shared_folder(found.sparkSession, "secret-holders")
+    held.write.parquet(path)
+    held = found.sparkSession.read.schema(held.schema).parquet(path)
+    return (held.groupBy("value_hash").agg(F.max("possible").alias("possible"))
                 .join(_independent(held, "repository", "n_repositories"), "value_hash")
                 .join(_independent(held, "owner", "n_owners"), "value_hash"))
 
@@ -181,15 +210,16 @@ def judged_values(found: DataFrame, most_owners: int = 2, most_repositories: int
 
 
 def _per_text(found: DataFrame, values: DataFrame) -> DataFrame:
-    """Per text with any of ``values``: their hashes, both counts and whether they may be live."""
+    """Per text with candidates: for each span in order, its value's hash, both counts and ``live``."""
     held = (found.where(F.size("spans") > 0)
-                 .select("text_key", F.explode("spans.value_hash").alias("value_hash")).distinct())
-    value = F.struct("value_hash", "n_repositories", "n_owners", "live")
-    return held.join(values, "value_hash").groupBy("text_key").agg(F.collect_list(value).alias("values"))
+                 .select("text_key", F.posexplode("spans.value_hash").alias("place", "value_hash")).distinct())
+    value = F.struct("place", "value_hash", "n_repositories", "n_owners", "live")
+    return (held.join(values, "value_hash").groupBy("text_key")
+                .agg(F.sort_array(F.collect_list(value)).alias("values")))
 
 
 def classify(docs: DataFrame, text: str, repository: Column, owner: Column) -> DataFrame:
-    """``scan`` with ``values``: each row's distinct candidates with both counts and ``live``."""
+    """``scan`` with ``values``: for each of a row's spans, in order, both counts and ``live``."""
     found = scan(docs, text, repository, owner)
     values = _per_text(found, judged_values(found))
     kind = values.schema["values"].dataType.simpleString()
@@ -206,13 +236,13 @@ def mask_live(docs: DataFrame, text: str, repository: Column, owner: Column) ->
     """
     suspect = F.coalesce(F.greatest(*[col(text).rlike(k.pattern) for k in KINDS]), F.lit(False))
     found = scan(docs.where(suspect), text, repository, owner)
-    live = _per_text(found, judged_values(found).where("live")).select("text_key", F.col("values.value_hash").alias("live"))
+    live = _per_text(found, judged_values(found)).select("text_key", F.col("values.live").alias("live"))
     held = with_candidates(
         docs.where(suspect).select(whole_row(docs), F.xxhash64(col(text)).alias("text_key"), col(text).alias("text")),
         "text", "spans").drop("text").join(live, "text_key", "left")
     # Longer values first, so a value that holds another one is masked whole.
     held = held.withColumn("found", F.array_sort(
-        F.filter(F.array_distinct(F.col("spans.value")), lambda v: F.array_contains("live", F.xxhash64(v))),
+        F.array_distinct(F.array_compact(F.zip_with("spans", "live", lambda s, live: F.when(live, s["value"])))),
         lambda a, b: F.length(b) - F.length(a)))
 
     def without(body: Column, value: Column) -> Column:
@@ -234,10 +264,12 @@ def span_list(spans: Column, kinds: tuple[str, ...] | None = None) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def count_list(spans: Column, values: Column) -> Column:
+def count_list(values: Column) -> Column:
     """For each span in order, its value's counts as ``repositories:owners``, joined by commas."""
-    def counts(span: Column) -> Column:
-        value = F.filter(values, lambda v: v["value_hash"] == span["value_hash"])[0]
-        return F.concat_ws(":", value["n_repositories"].cast("string"), value["n_owners"].cast("string"))
+    return F.array_join(F.transform(values, lambda v: F.concat_ws(
+        ":", v["n_repositories"].cast("string"), v["n_owners"].cast("string"))), ",")
+
 
-    return F.array_join(F.transform(spans, counts), ",")
+def count_live(values: Column) -> Column:
+    """How many different values may be live."""
+    return F.size(F.array_distinct(F.transform(F.filter(values, lambda v: v["live"]), lambda v: v["value_hash"])))
