@@ -20,6 +20,8 @@ STOP_WORDS = (
     "der", "die", "und", "das", "ist", "ein", "eine", "zu", "den", "mit", "von", "nicht", "im", "auf", "sich",
     "el", "y", "los", "las", "por", "con", "no", "una", "su", "para", "se", "del", "es", "lo",
 )
+#: The languages of these words; texts in others have none of them.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
@@ -28,7 +30,8 @@ WINDOW = 5
 class Rule:
     """A measure must lie within [least, most]; None leaves that side open.
 
-    Ratios of short texts say little, so a rule can apply from a number of words on.
+    Ratios of short texts say little, so a rule can apply from a number of words on. With
+    ``languages``, it applies to texts in these and to those whose language isn't known.
     """
 
     name: str
@@ -36,13 +39,14 @@ class Rule:
     least: float | None = None
     most: float | None = None
     from_words: int = 0
+    languages: tuple[str, ...] = ()
 
 
 #: Applied after the base test of ``judge``, which no rule table can switch off.
 DEFAULT_RULES = (
     Rule("odd_word_length", "mean_word_chars", least=2, most=15),
     Rule("many_symbols", "symbol_ratio", most=0.25),
-    Rule("few_stop_words", "stop_word_ratio", least=0.02, from_words=40),
+    Rule("few_stop_words", "stop_word_ratio", least=0.02, from_words=40, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "repeated_line_ratio", most=0.40, from_words=40),
     Rule("shouted_lines", "shouted_line_ratio", most=0.50),
 )
@@ -62,7 +66,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null texts count as empty; all their measures are 0. A word in several
     repeated windows counts once. Windows of five words are compared by a
-    64-bit hash. Repeated rows are measured alike.
+    64-bit hash. Repeated rows are measured alike. ``language`` comes from the column ``lang``,
+    without a region such as the US in en-US; it is null where there is no such column.
     """
     n = F.col("n_words")
     pairs, starts, lines = F.col("pairs"), F.col("starts"), F.col("lines")
@@ -98,8 +103,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size(F.filter("words", lambda w: w.isin(stop))).cast("long").alias("n_stop_words"),
         F.size(lines).cast("long").alias("n_lines"),
         F.size(F.filter(lines, lambda s: (s == F.upper(s)) & (s != F.lower(s)))).cast("long").alias("n_shouted_lines"))
+    language = (F.lower(F.substring_index(F.col("document").getField("lang").cast("string"), "-", 1))
+                if "lang" in docs.columns else F.lit(None).cast("string"))
     return step.select(
-        "*", _ratio(F.col("word_chars"), n).alias("mean_word_chars"),
+        "*", language.alias("language"), _ratio(F.col("word_chars"), n).alias("mean_word_chars"),
         _ratio(F.col("n_symbols"), n).alias("symbol_ratio"),
         _ratio(F.col("n_stop_words"), n).alias("stop_word_ratio"),
         _ratio(F.col("n_repeat_words"), n).alias("repeated_word_ratio"),
@@ -117,6 +124,8 @@ def broken(rules: tuple[Rule, ...]) -> Column:
             bad = bad | (m < r.least)
         if r.most is not None:
             bad = bad | (m > r.most)
+        if r.languages:
+            bad = bad & F.coalesce(F.col("language").isin(*r.languages), F.lit(True))
         tests.append(F.when(bad & (F.col("n_words") >= r.from_words), F.lit(r.name)))
     return F.array_compact(F.array(*tests)) if tests else F.array().cast("array<string>")
 
