@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carecadence.operators import (
     approx,
     cadence,
+    evaluation,
     exclusions,
     followup,
     gateway,
@@ -23,6 +24,7 @@ from carecadence.operators import (
     outreach,
     quality,
     readings,
+    register,
 )
 from carecadence.plans import daily_run, recovery, replay
 from carecadence.plans import due_list as due
@@ -269,6 +271,18 @@ def reminder_visit_followup(spark: SparkSession, tables_dir: str,
     return quality.visit_followup(t.ledger(), t.observations(), s)
 
 
+def outreach_reconciliation(spark: SparkSession, tables_dir: str,
+                            settings: RunSettings | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return evaluation.outreach_reconciliation(t.ledger(), t.attempts(), t.report())
+
+
+def reminder_effect(spark: SparkSession, tables_dir: str,
+                    settings: RunSettings | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return evaluation.reminder_effect(t.report(), t.observations(), resolve(spark, settings))
+
+
 # ------------------------------------------------------------------ gateway log
 def gateway_log_entries(spark: SparkSession, tables_dir: str,
                         settings: RunSettings | None = None) -> DataFrame:
@@ -372,6 +386,17 @@ def mother_identity_clusters(spark: SparkSession, tables_dir: str,
     return identity.identity_clusters(Tables(spark, tables_dir).observations())
 
 
+def patient_master_index(spark: SparkSession, tables_dir: str,
+                         settings: RunSettings | None = None) -> DataFrame:
+    return identity.patient_master_index(Tables(spark, tables_dir).observations())
+
+
+def pregnancy_register(spark: SparkSession, tables_dir: str,
+                       settings: RunSettings | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return register.pregnancy_register(t.observations(), t.conditions(), resolve(spark, settings))
+
+
 # ------------------------------------------------------------------ approximate views
 def approx_distinct_mothers_by_district(spark: SparkSession, tables_dir: str,
                                         settings: RunSettings | None = None) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Linking a mother's records across servers through shared phone values."""
+"""Linking a mother's records across servers through phones and names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carecadence.functions.text import normalised_name
 from carecadence.operators.components import connected_components
-from carecadence.operators.readings import telecom_values
+from carecadence.operators.readings import name_texts, telecom_values
 
 
 def identity_clusters(obs: DataFrame) -> DataFrame:
@@ -25,3 +26,38 @@ def identity_clusters(obs: DataFrame) -> DataFrame:
                    .select("identifier", F.coalesce("_first", "identifier").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("identifier", F.col("label").alias("cluster"), "size")
+
+
+def _distinct_values(patients: DataFrame, values, name: str) -> DataFrame:
+    """(patient_id, name) with each distinct value normalised once per patient."""
+    each = patients.select("patient_id", F.explode(values).alias("text")).where(F.col("text").isNotNull()).distinct()
+    return each.select("patient_id", normalised_name("text").alias(name)).where(F.col(name) != "").distinct()
+
+
+def patient_master_index(obs: DataFrame) -> DataFrame:
+    """Label patient ids, of any server, that belong to one woman; identifiers are not used.
+
+    Two patient ids are linked when they share a name and a phone number: families share phones and
+    many women a name, but rarely both. Women without any number are linked by name and district.
+    Names compare without case, spacing and Unicode form, numbers without the country's prefix.
+    ``person`` is the smallest patient id of the group.
+    """
+    known = obs.where(F.col("patient_id").isNotNull())
+    names = _distinct_values(known, name_texts(), "name")
+    digits = F.explode(F.regexp_extract_all("value", F.lit(r"[0-9]{6,}"), F.lit(0)))
+    numbers = (_distinct_values(known, telecom_values(), "value").select("patient_id", digits.alias("number"))
+               .select("patient_id", F.regexp_replace("number", "^(?:62|0)", "").alias("number")).distinct())
+    district = F.trim(F.regexp_replace(F.lower("district"), r"^\s*puskesmas\s+", ""))
+    places = (known.select("patient_id", district.alias("district")).where(F.col("district") != "").distinct()
+                   .join(numbers, "patient_id", "left_anti"))
+    # A patient and what she is known by are the nodes of one graph, so no pairs are formed.
+    by_number = names.join(numbers, "patient_id").select("patient_id", F.struct(F.lit("number"), "name", "number").alias("key"))
+    by_place = names.join(places, "patient_id").select("patient_id", F.struct(F.lit("place"), "name", "district").alias("key"))
+    links = by_number.select("patient_id", F.to_json("key").alias("key")).unionByName(
+        by_place.select("patient_id", F.to_json("key").alias("key")))
+    found = (connected_components(links.select(F.concat(F.lit("i"), "patient_id").alias("patient"),
+                                               F.concat(F.lit("k"), F.sha2("key", 256)).alias("key")), "patient", "key")
+             .where(F.col("node").startswith("i"))
+             .select(F.substring("node", 2, 2 ** 31 - 1).alias("patient_id"), F.substring("component", 2, 2 ** 31 - 1).alias("first")))
+    return (known.select("patient_id").distinct().join(found, "patient_id", "left")
+                 .select("patient_id", F.coalesce("first", "patient_id").alias("person")))

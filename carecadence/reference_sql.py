@@ -36,6 +36,9 @@ FILES: dict[str, tuple[str, tuple[str, ...]]] = {
     "gateway_log_entries": ("operators/gateway_log_entries.sql", ()),
     "outreach_outcome_pivot": ("operators/outreach_outcome_pivot.sql", ()),
     "observations_per_source_daily": ("operators/observations_per_source_daily.sql", ()),
+    "outreach_reconciliation": ("operators/outreach_reconciliation.sql", ()),
+    "reminder_effect": ("operators/reminder_effect.sql", ()),
+    "pregnancy_register": ("operators/pregnancy_register.sql", ()),
     "ledger_gateway_mismatch": ("operators/ledger_gateway_mismatch.sql", ()),
 }
 
@@ -57,6 +60,10 @@ def parameters(s: RunSettings) -> dict:
         "age_codes": _quoted(s.age_codes),
         "closing_codes": _quoted(s.closing_codes),
         "day": s.day.isoformat(),
+        "followup_days": s.followup_days,
+        "effect_end": s.effect_end.isoformat(),
+        "pregnancy_days": s.pregnancy_days,
+        "pregnancy_gap": s.pregnancy_gap,
         "source_domain": s.source_domain,
         "source_domain_re": re.escape(s.source_domain),
         "local_run_time": s.local_run_time.strftime("%Y-%m-%d %H:%M:%S"),

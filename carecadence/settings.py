@@ -50,6 +50,10 @@ class RunSettings:
     backfill_start: date = date(2024, 1, 22)
     backfill_end: date = date(2024, 2, 4)
     followup_days: int = 14
+    effect_end: date = date(2024, 3, 31)
+    # A pregnancy lasts 280 days; a start 287 days after another one belongs to the next.
+    pregnancy_days: int = 280
+    pregnancy_gap: int = 287
     late_days: int = 7
     disagreement_weeks: int = 4
     model_cutoff: date = date(2024, 3, 1)

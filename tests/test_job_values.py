@@ -104,6 +104,9 @@ EXPECTED = {
     "name_variants_per_mother": ("identifier names normalized", [("M-1", 2, 1), ("M-3", 3, 3)]),
     "patient_visit_history": ("patient_id visits longest_gap_days", [
         ("p-M-1", 1, 0), ("p-M-2", 1, 0), ("p-M-3", 2, 18), ("p-M-4", 1, 0)]),
+    "pregnancy_register": ("patient_id start_date due_date visits_1 visits_2 visits_3 closed_on", [
+        ("p-M-1", date(2023, 9, 28), date(2024, 7, 4), 1, 0, 0, None), ("p-M-2", date(2023, 11, 7), date(2024, 8, 13), 1, 0, 0, None),
+        ("p-M-4", date(2023, 11, 7), date(2024, 8, 13), 1, 0, 0, None)]),
     "invalid_contacts_by_district": ("district telecoms unusable", [("North", 1, 0), ("East", 3, 1), ("West", 1, 0)]),
     "shared_phone_numbers": ("number identifiers", [("0811", 2)]),
     "approx_gestational_age_quantiles": ("district median_ga p90_ga", [("North", 18, 18), ("East", 12, 12), ("West", 12, 12)]),
