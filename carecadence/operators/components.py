@@ -40,10 +40,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _checksum(stars: DataFrame) -> tuple:
-    """Row count and order-free hash of the edges; equal for equal sets."""
-    h = F.xxhash64("node", "near")
-    return tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(h),
-                           F.sum(F.shiftrightunsigned(h, 20))).first())
+    """Row count and two order-free hashes of the distinct edges; equal for equal sets of any size."""
+    return tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near")),
+                           F.bit_xor(F.xxhash64("near", "node"))).first())
 
 
 def _large_star(stars: DataFrame) -> DataFrame:

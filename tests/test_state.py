@@ -58,6 +58,13 @@ def test_long_chains_are_one_component(spark):
     assert len(got) == 503
 
 
+def test_millions_of_edges_are_told_apart(spark):
+    pairs = spark.range(1_300_000).select((F.col("id") * 2).alias("a"), (F.col("id") * 2 + 1).alias("b"))
+    got = connected_components(pairs, "a", "b")
+    wrong = F.count(F.when(F.col("component") != F.col("node") - F.col("node") % 2, 1))
+    assert got.agg(F.count(F.lit(1)), wrong).first()[:] == (2_600_000, 0)
+
+
 def test_json_text_is_kept_as_written(spark):
     row = spark.createDataFrame([('{"v": 28.0, "s": "a", "o": {"b": 1, "a": 2}}',)], "j string")
     assert tuple(row.select(*[json_text("j", p) for p in ("$.v", "$.s", "$.o", "$.x")]).first()) == (
