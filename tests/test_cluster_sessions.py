@@ -7,6 +7,7 @@ from carecadence.storage import state_root
 
 WITH_STATE = [
     "anc_daily_run",
+    "attempt_stream_outcomes",
 ]
 
 
