@@ -8,6 +8,7 @@ from carecadence.storage import state_root
 WITH_STATE = [
     "anc_daily_run",
     "attempt_stream_outcomes",
+    "gateway_log_stream_entries",
 ]
 
 
