@@ -9,6 +9,7 @@ WITH_STATE = [
     "anc_daily_run",
     "attempt_stream_outcomes",
     "gateway_log_stream_entries",
+    "ledger_append",
 ]
 
 
