@@ -10,6 +10,7 @@ WITH_STATE = [
     "attempt_stream_outcomes",
     "gateway_log_stream_entries",
     "ledger_append",
+    "ledger_compaction",
 ]
 
 
