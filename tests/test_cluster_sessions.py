@@ -11,6 +11,7 @@ WITH_STATE = [
     "gateway_log_stream_entries",
     "ledger_append",
     "ledger_compaction",
+    "ledger_recovery",
 ]
 
 
