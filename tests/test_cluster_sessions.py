@@ -12,6 +12,7 @@ WITH_STATE = [
     "ledger_append",
     "ledger_compaction",
     "ledger_recovery",
+    "ledger_stream_daily_counts",
 ]
 
 
