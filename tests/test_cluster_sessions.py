@@ -13,6 +13,7 @@ WITH_STATE = [
     "ledger_compaction",
     "ledger_recovery",
     "ledger_stream_daily_counts",
+    "observation_load",
 ]
 
 
