@@ -14,6 +14,7 @@ WITH_STATE = [
     "ledger_recovery",
     "ledger_stream_daily_counts",
     "observation_load",
+    "observation_stream_dedup",
 ]
 
 
