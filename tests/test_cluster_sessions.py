@@ -15,6 +15,7 @@ WITH_STATE = [
     "ledger_stream_daily_counts",
     "observation_load",
     "observation_stream_dedup",
+    "outbox_dispatch",
 ]
 
 
