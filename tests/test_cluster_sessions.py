@@ -16,6 +16,7 @@ WITH_STATE = [
     "observation_load",
     "observation_stream_dedup",
     "outbox_dispatch",
+    "patient_latest_contact",
 ]
 
 
