@@ -17,6 +17,7 @@ WITH_STATE = [
     "observation_stream_dedup",
     "outbox_dispatch",
     "patient_latest_contact",
+    "report_append",
 ]
 
 
