@@ -18,6 +18,7 @@ WITH_STATE = [
     "outbox_dispatch",
     "patient_latest_contact",
     "report_append",
+    "send_suppression_stream",
 ]
 
 
