@@ -25,8 +25,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Rank bits per word of the lower bitmap.
 WORD = 256
-#: A worker forgets the pieces it remembers beyond this number: about 30 MB for words, as much for pre-tokens.
-REMEMBERED = 150_000
+#: A worker forgets the pieces it remembers beyond this number: about 70 MB for words, as much for pre-tokens.
+REMEMBERED = 400_000
 #: Rows returned at once, so a worker holds few results beside its input.
 ROWS = 500
 
