@@ -33,6 +33,8 @@ PERCENTILE = 99
 IDS_PER_FILE, IDS_AT_ONCE = 1 << 23, 1 << 19
 #: Pieces a worker remembers, about 200 bytes each; a call of the library costs far more than a look-up.
 REMEMBERED = 800_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 _HEAD = struct.Struct("<IBH")
 _TAIL = struct.Struct("<QQQ")
 #: The encoder of this Python worker, by vocabulary; it remembers pieces from task to task.
@@ -141,11 +143,15 @@ def library_encoder(vocabulary: str) -> Callable[[str], bytes]:
 
     Special tokens' names in a text are ordinary text. A space before a character that isn't
     white space always begins a pre-token, so texts are cut there and the pieces remembered.
+    A text's new pieces go to the library together; the ids that begin with a space part them.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
+    ids_of = tokenizer.get_vocab()
+    spaced = np.zeros(max(ids_of.values(), default=0) + 1, bool)
+    spaced[[i for token, i in ids_of.items() if token.startswith(SPACE)]] = True
     known: dict[str, bytes] = {}
 
     def packed(text: str) -> bytes:
@@ -153,19 +159,22 @@ def library_encoder(vocabulary: str) -> Callable[[str], bytes]:
 
     def encode(text: str) -> bytes:
         first, *rest = text.split(" ")
-        new = set(rest).difference(known)
+        found = list(map(known.get, rest))
+        new = list({p for p, ids in zip(rest, found, strict=True) if ids is None})
+        if not new:
+            return packed(first) + b"".join(found)
         if any(not p or p[0].isspace() for p in new):  # never remembered, so this is seen each time
             return packed(text)
+        ids = packed(" " + " ".join(new))
+        cuts = (np.flatnonzero(spaced[np.frombuffer(ids, "<u4")]) * 4).tolist()
+        if len(cuts) == len(new):
+            made = {p: ids[a:b] for p, a, b in zip(new, cuts, [*cuts[1:], len(ids)], strict=True)}
+        else:  # a vocabulary that doesn't keep spaces
+            made = {p: packed(" " + p) for p in new}
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = set(rest)
-        for p in new:
-            known[p] = packed(" " + p)
-        ids = packed(first) + b"".join(map(known.__getitem__, rest))
-        for p in new:
-            if len(p) >= 100:
-                del known[p]
-        return ids
+        known.update((p, i) for p, i in made.items() if len(p) < 100)
+        return packed(first) + b"".join([made[p] if i is None else i for p, i in zip(rest, found, strict=True)])
 
     return encode
 
