@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carecadence.functions.json import json_scalar
 from carecadence.functions.text import normalised_name
 from carecadence.operators.components import connected_components
-from carecadence.operators.readings import name_texts, telecom_values
+from carecadence.operators.readings import telecom_values
+from carecadence.storage import checkpoint_root
 
 
 def identity_clusters(obs: DataFrame) -> DataFrame:
@@ -28,10 +30,25 @@ def identity_clusters(obs: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("identifier", F.col("label").alias("cluster"), "size")
 
 
-def _distinct_values(patients: DataFrame, values, name: str) -> DataFrame:
-    """(patient_id, name) with each distinct value normalised once per patient."""
-    each = patients.select("patient_id", F.explode(values).alias("text")).where(F.col("text").isNotNull()).distinct()
-    return each.select("patient_id", normalised_name("text").alias(name)).where(F.col(name) != "").distinct()
+def _known_facts(obs: DataFrame) -> DataFrame:
+    """(patient_id, kind, value): the names, telecoms and districts on record for each patient.
+
+    Records repeat the same contact data, so the JSON is parsed and the text normalised only after
+    repeats are dropped. The facts are stored: the table is read once, whatever is asked of them.
+    Each patient has at least one row; its value may be NULL.
+    """
+    checkpoint_root(obs.sparkSession)
+
+    def of_kind(kind, column):
+        return F.coalesce(F.transform(column, lambda raw: F.struct(F.lit(kind).alias("kind"), raw.alias("raw"))), F.array())
+
+    each = F.concat(of_kind("name", F.col("names")), of_kind("telecom", F.col("telecoms")), of_kind("district", F.array("district")))
+    facts = (obs.where(F.col("patient_id").isNotNull()).select("patient_id", F.inline(each)).distinct()
+                .select("patient_id", "kind", "raw", F.when(F.col("kind") == "name", json_scalar("raw", "$.text"))
+                        .when(F.col("kind") == "telecom", json_scalar("raw", "$.value")).alias("text")))
+    district = F.trim(F.regexp_replace(F.lower("raw"), r"^\s*puskesmas\s+", ""))
+    return facts.select("patient_id", "kind", F.when(F.col("kind") == "district", district)
+                        .otherwise(normalised_name("text")).alias("value")).checkpoint()
 
 
 def patient_master_index(obs: DataFrame) -> DataFrame:
@@ -42,14 +59,16 @@ def patient_master_index(obs: DataFrame) -> DataFrame:
     Names compare without case, spacing and Unicode form, numbers without the country's prefix.
     ``person`` is the smallest patient id of the group.
     """
-    known = obs.where(F.col("patient_id").isNotNull())
-    names = _distinct_values(known, name_texts(), "name")
+    facts = _known_facts(obs)
+
+    def known_by(kind, name):
+        return facts.where((F.col("kind") == kind) & (F.col("value") != "")).select("patient_id", F.col("value").alias(name)).distinct()
+
+    names = known_by("name", "name")
     digits = F.explode(F.regexp_extract_all("value", F.lit(r"[0-9]{6,}"), F.lit(0)))
-    numbers = (_distinct_values(known, telecom_values(), "value").select("patient_id", digits.alias("number"))
+    numbers = (known_by("telecom", "value").select("patient_id", digits.alias("number"))
                .select("patient_id", F.regexp_replace("number", "^(?:62|0)", "").alias("number")).distinct())
-    district = F.trim(F.regexp_replace(F.lower("district"), r"^\s*puskesmas\s+", ""))
-    places = (known.select("patient_id", district.alias("district")).where(F.col("district") != "").distinct()
-                   .join(numbers, "patient_id", "left_anti"))
+    places = known_by("district", "district").join(numbers, "patient_id", "left_anti")
     # A patient and what she is known by are the nodes of one graph, so no pairs are formed.
     by_number = names.join(numbers, "patient_id").select("patient_id", F.struct(F.lit("number"), "name", "number").alias("key"))
     by_place = names.join(places, "patient_id").select("patient_id", F.struct(F.lit("place"), "name", "district").alias("key"))
@@ -59,5 +78,5 @@ def patient_master_index(obs: DataFrame) -> DataFrame:
                                                F.concat(F.lit("k"), F.sha2("key", 256)).alias("key")), "patient", "key")
              .where(F.col("node").startswith("i"))
              .select(F.substring("node", 2, 2 ** 31 - 1).alias("patient_id"), F.substring("component", 2, 2 ** 31 - 1).alias("first")))
-    return (known.select("patient_id").distinct().join(found, "patient_id", "left")
+    return (facts.select("patient_id").distinct().join(found, "patient_id", "left")
                  .select("patient_id", F.coalesce("first", "patient_id").alias("person")))

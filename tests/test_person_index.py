@@ -3,10 +3,12 @@
 import json
 from itertools import combinations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from carecadence import jobs
+from carecadence.operators import identity
 from carecadence.operators.identity import patient_master_index
 from carecadence.sources import schemas
 from carecadence.sources.tables import Tables
@@ -30,6 +32,20 @@ def test_links_need_a_name_and_a_phone_or_place(spark):
                                        ("h", "h"), ("i", "i"), ("j", "j")]
 
 
+def test_repeated_contact_data_is_normalised_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(texts: pd.Series) -> pd.Series:
+        seen.add(int(texts.notna().sum()))
+        return texts.str.lower()
+
+    monkeypatch.setattr(identity, "normalised_name", F.pandas_udf(counted, "string"))
+    rows = spark.createDataFrame([record("a", "Siti", "0811223344"), record("b", "SITI", "0811223344")], schemas.OBSERVATIONS)
+    got = patient_master_index(rows.crossJoin(spark.range(500)).drop("id")).collect()
+    assert sorted(map(tuple, got)) == [("a", "a"), ("b", "a")]
+    assert seen.value == 4  # a name and a number of each patient
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_labels_agree_with_identifiers(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
